@@ -142,13 +142,17 @@ def _section(df: DataFrame, section: str, label=None, income=None, expenses=None
 def entry_rollup(entries: DataFrame, first: date, last: date) -> DataFrame:
     """Income and expense sums by (month within [first, last] or null, type, category id).
 
-    Every view section derives from this one small aggregate, so a page
-    reads the entries once however many sections and months it shows.
+    Every view section derives from this one small aggregate (at most
+    months x 2 types x categories rows), so a page reads the entries once
+    however many sections and months it shows.  The aggregate is
+    checkpointed to the shared checkpoint folder: otherwise the optimizer
+    pushes each section's filter below it and every section scans again.
     """
     in_window = F.col("date").between(F.lit(first), F.lit(last))
     return (entries.where(F.col("type").isin(INCOME, EXPENSE))
             .groupBy(F.when(in_window, F.trunc("date", "month")).alias("month"), "type", "category_id")
-            .agg(F.sum("amount").alias("amount")))
+            .agg(F.sum("amount").alias("amount"))
+            .checkpoint(eager=True))
 
 
 def _with_balances(rollup: DataFrame, accounts: DataFrame) -> DataFrame:
