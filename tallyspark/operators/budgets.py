@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.money import EXPENSE, money_text, percent_text, safe_ratio, total
+from tallyspark.functions.money import EXPENSE, money_text, one_decimal_text, percent_text, safe_ratio, total
 from tallyspark.functions.periods import PERIOD_PATTERN, period_label, period_of
 from tallyspark.operators.aggregates import monthly_spend
 from tallyspark.operators.filters import budgets_for_period
@@ -77,7 +77,7 @@ def budget_statement(report: DataFrame) -> DataFrame:
 
 def budget_progress(report: DataFrame) -> DataFrame:
     """Per row, by category: progress capped at 1 (no lower cap) and a text label."""
-    pct = F.bround(F.col("utilization") * F.lit(100.0), 1).cast("decimal(38,1)").cast("string")
+    pct = one_decimal_text(F.col("utilization") * F.lit(100.0))
     label = F.concat(F.coalesce(F.col("category"), F.lit("None")), F.lit(": "), pct, F.lit("%  — spent "),
                      money_text(F.col("spent")), F.lit(" of "), money_text(F.col("budget")))
     return (report.select("category", label.alias("label"),

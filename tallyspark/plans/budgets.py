@@ -103,13 +103,13 @@ BUDGET_VS_ACTUAL_SQL = _bva_sql("2025-11", "2025-11-01", "2025-11-30")
 
 BUDGET_STATEMENT_SQL = f"""
 SELECT category, '$' || format('{{:,.2f}}', budget) AS budget, '$' || format('{{:,.2f}}', spent) AS spent,
-       CAST(CAST(round_even(utilization * 100.0, 1) AS DECIMAL(38,1)) AS VARCHAR) || '%' AS utilization
+       CAST(CAST(round_even(utilization * 100.0 * 10.0, 0) / 10.0 AS DECIMAL(38,1)) AS VARCHAR) || '%' AS utilization
 FROM ({BUDGET_VS_ACTUAL_SQL}) t
 """
 
 BUDGET_PROGRESS_SQL = f"""
 SELECT category,
-       category || ': ' || CAST(CAST(round_even(utilization * 100.0, 1) AS DECIMAL(38,1)) AS VARCHAR)
+       category || ': ' || format('{{:.1f}}', utilization * 100.0)
        || '%  — spent $' || format('{{:,.2f}}', spent) || ' of $' || format('{{:,.2f}}', budget) AS label,
        least(1.0, utilization) AS progress
 FROM ({BUDGET_VS_ACTUAL_SQL}) t ORDER BY category
