@@ -169,7 +169,8 @@ _ONE_EDIT = _VIEW + """,
 edit AS (
   SELECT * FROM (
     SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY r.date ASC NULLS FIRST, r.type ASC NULLS FIRST,
-                                   r.amount ASC NULLS FIRST, r.note ASC NULLS FIRST) AS pick
+                                   r.amount ASC NULLS FIRST, r.note ASC NULLS FIRST,
+                                   r.account ASC NULLS FIRST, r.category ASC NULLS FIRST) AS pick
     FROM register_edits r WHERE r.id IN (SELECT id FROM view)) t WHERE pick = 1)"""
 
 APPLY_REGISTER_EDITS_SQL = _ONE_EDIT + """
