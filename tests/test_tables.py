@@ -157,3 +157,21 @@ def test_statement_headers_in_any_case_and_order(spark, out_dir):
         f.write("TYPE,Date,Category,Account,extra\nincome,2025-08-01,Salary,Checking,\n")
     with pytest.raises(ValueError, match="amount"):
         scan_statements(spark, path)
+
+
+def test_mixed_category_batch(spark, out_dir):
+    cats = CATEGORY_ROWS + [(9, "Spare", "expense", 0, T0)]
+    reqs = [(1, "add", " Coffee ", None, "expense", 0), (2, "rename", "Rent", "Coffee", None, None),
+            (3, "add", "Garden", None, "hobby", 0), (4, "delete", "Spare", None, None, None),
+            (5, "rename", "Spare", "Extra", None, None), (6, "add", "Rent", None, "expense", 0),
+            (7, "add", "", None, "expense", 0), (8, "add", "Tea", None, "income", None)]
+    folder = write_ledger(spark, f"{out_dir}/in", categories=cats,
+                          extra={"category_requests": (reqs, CATEGORY_REQUESTS)})
+    got = {r.seq: (r.action, r.status, r.id)
+           for r in setup.apply_category_requests(spark, folder, out_dir=f"{out_dir}/o").collect()}
+    assert got == {1: ("add", "added", 10), 2: ("rename", "conflict", None), 3: ("add", "bad-kind", None),
+                   4: ("delete", "deleted", None), 5: ("rename", "conflict", None), 6: ("add", "exists", None),
+                   7: ("add", "blank", None), 8: ("add", "added", 11)}
+    after = {r.id: (r.name, r.kind, r.is_default) for r in read_table(spark, f"{out_dir}/o", "categories").collect()}
+    assert 9 not in after and after[10] == ("Coffee", "expense", 0) and after[11] == ("Tea", "income", 0)
+    assert after[3][0] == "Rent"
