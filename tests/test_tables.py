@@ -175,3 +175,9 @@ def test_mixed_category_batch(spark, out_dir):
     after = {r.id: (r.name, r.kind, r.is_default) for r in read_table(spark, f"{out_dir}/o", "categories").collect()}
     assert 9 not in after and after[10] == ("Coffee", "expense", 0) and after[11] == ("Tea", "income", 0)
     assert after[3][0] == "Rent"
+
+
+def test_missing_table_reads_empty_with_columns(spark, out_dir):
+    df = read_table(spark, f"{out_dir}/no-such-ledger", "budgets")
+    assert df.count() == 0
+    assert df.columns == ["id", "category_id", "period", "amount"]
