@@ -169,6 +169,26 @@ def _shift_month(year: int, month: int, delta: int) -> tuple[int, int]:
     return idx // 12, idx % 12 + 1
 
 
+def category_trend(entries: DataFrame, categories: DataFrame, year: int, month: int, months: int) -> DataFrame:
+    """(period, category, amount): expense totals per category name and month over N trailing months.
+
+    One range-filtered scan summed by (month, category id) before the names
+    are joined; a month and category appear when they have expense entries.
+    """
+    if months <= 0:
+        return category_breakdown(entries.limit(0), categories, EXPENSE, None, None).select(
+            F.lit(None).cast("string").alias("period"), "category", "amount")
+    first, _ = month_bounds(*_shift_month(year, month, 1 - months))
+    _, last = month_bounds(year, month)
+    by_id = (filter_date_range(entries, first, last).where(F.col("type") == F.lit(EXPENSE))
+             .groupBy(period_of(F.col("date")).alias("period"), "category_id")
+             .agg(F.sum("amount").alias("amount")))
+    names = category_names(categories)
+    return (by_id.join(names, by_id["category_id"] == names["_cid"], "left")
+            .groupBy("period", "category").agg(total("amount").alias("amount"))
+            .orderBy("period", F.desc("amount"), F.asc_nulls_last("category")))
+
+
 def account_flows(entries: DataFrame) -> DataFrame:
     """(account_id, income_in, expense_out) over all dates; null ids dropped, orphans kept."""
     return (entries.where(F.col("type").isin(INCOME, EXPENSE) & F.col("account_id").isNotNull())

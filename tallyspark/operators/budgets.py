@@ -68,6 +68,13 @@ def budget_vs_actual_all_periods(categories: DataFrame, budgets: DataFrame, entr
     return rows.withColumn("utilization", safe_ratio(F.col("spent"), F.col("budget")))
 
 
+def budget_overspend(rows: DataFrame) -> DataFrame:
+    """Budget rows whose spending exceeded a positive budget, with the excess, largest first."""
+    return (rows.where((F.col("budget") > 0) & (F.col("spent") > F.col("budget")))
+            .withColumn("excess", (F.col("spent") - F.col("budget")).cast(MONEY))
+            .orderBy(F.desc("excess"), "period", "id"))
+
+
 def budget_statement(report: DataFrame) -> DataFrame:
     """Budget versus actual as display text: money like ``$1,234.50``, utilization like ``35.9%``."""
     return report.select("category", money_text(F.col("budget")).alias("budget"),

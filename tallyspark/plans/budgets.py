@@ -28,6 +28,12 @@ def budget_vs_actual_all_periods(spark: SparkSession, folder: str) -> DataFrame:
     return bud.budget_vs_actual_all_periods(led.categories, led.budgets, led.transactions)
 
 
+def budget_overspend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every budgeted month and expense category whose spending exceeded its positive budget."""
+    led = read_ledger(spark, folder)
+    return bud.budget_overspend(bud.budget_vs_actual_all_periods(led.categories, led.budgets, led.transactions))
+
+
 def budget_statement(spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
     """Budget versus actual for one month as display text."""
     return bud.budget_statement(budget_vs_actual(spark, folder, year, month))
@@ -166,3 +172,10 @@ BUDGET_SAVE_AND_REPORT_SQL = _UPSERT.format(requests="""(
   SELECT r.* FROM budget_requests r JOIN (SELECT DISTINCT id FROM ledger_categories WHERE kind = 'expense') c
   ON r.category_id = c.id WHERE r.amount >= 0)""") + \
     _bva_sql("2026-12", "2026-12-01", "2026-12-31", "next").replace("WITH spend AS", ", spend AS", 1)
+
+BUDGET_OVERSPEND_SQL = f"""
+SELECT period, id, category, budget, spent, utilization, CAST(spent - budget AS DECIMAL(18,2)) AS excess
+FROM ({BUDGET_VS_ACTUAL_ALL_PERIODS_SQL}) t
+WHERE budget > 0 AND spent > budget
+ORDER BY excess DESC, period, id
+"""

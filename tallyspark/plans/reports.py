@@ -85,6 +85,13 @@ def monthly_cashflow(spark: SparkSession, folder: str, year: int = 2026, month:
     return agg.monthly_cashflow(read_ledger(spark, folder).transactions, year, month, months)
 
 
+def category_trend(spark: SparkSession, folder: str, year: int = 2026, month: int = 12,
+                   months: int = 12) -> DataFrame:
+    """Expense totals per category name for each of the last N months."""
+    led = read_ledger(spark, folder)
+    return agg.category_trend(led.transactions, led.categories, year, month, months)
+
+
 def account_flows(spark: SparkSession, folder: str) -> DataFrame:
     """All-time income received and expenses paid per account id."""
     return agg.account_flows(read_ledger(spark, folder).transactions)
@@ -328,6 +335,15 @@ FROM months m LEFT JOIN ledger_entries e ON e.date BETWEEN m.start AND m.stop
 GROUP BY m.period ORDER BY m.period
 """
 
+CATEGORY_TREND_SQL = """
+SELECT strftime(e.date, '%Y-%m') AS period, c.name AS category,
+       CAST(coalesce(sum(e.amount), 0) AS DECIMAL(18,2)) AS amount
+FROM ledger_entries e LEFT JOIN ledger_categories c ON e.category_id = c.id
+WHERE e.type = 'expense' AND e.date BETWEEN DATE '2026-01-01' AND DATE '2026-12-31'
+GROUP BY 1, 2
+ORDER BY period, amount DESC, category ASC NULLS LAST
+"""
+
 ACCOUNT_FLOWS_SQL = f"""
 SELECT account_id, {_INCOME} AS income_in, {_EXPENSE} AS expense_out
 FROM ledger_entries WHERE type IN ('income', 'expense') AND account_id IS NOT NULL
