@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.money import EXPENSE
-from tallyspark.functions.text import is_blank, strip, stripped_or_null
+from tallyspark.functions.text import is_blank, stripped_or_null
 from tallyspark.operators.ids import consecutive_ids
 from tallyspark.operators.joins import categories_in_use, lowest_id_by_name, resolve_names
 from tallyspark.schema import ACCOUNTS, CATEGORIES, MONEY

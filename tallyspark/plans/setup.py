@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import maintenance as mnt
-from tallyspark.schema import SCHEMAS
 from tallyspark.session import new_output_dir
 from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_parquet
 

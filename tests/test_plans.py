@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tallyspark.plans import budgets, entries, files, ingest, register, reports, setup
+from tallyspark.plans import budgets, entries, ingest, register, reports, setup
 
 READ_ONLY_JOBS = [
     reports.period_totals, reports.current_savings, reports.all_time_kpis, reports.dashboard_kpis,

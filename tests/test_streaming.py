@@ -4,8 +4,6 @@ import os
 from datetime import datetime
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
-
 from tallyspark.schema import TRANSACTIONS
 from tallyspark.streaming import folder_import, running_totals
 from tests.sample_ledger import ENTRY_ROWS, entry, write_ledger
