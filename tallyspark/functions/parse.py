@@ -55,12 +55,15 @@ def parse_timestamp(c: Column) -> Column:
                   s.try_cast("timestamp_ntz"))
 
 
-def parse_statement_date(c: Column) -> Column:
+def parse_statement_date(c: Column, extra_formats: tuple[str, ...] = ()) -> Column:
     """A bank statement date: ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` (time
-    dropped) or ``M/d/yyyy``.  Impossible dates do not parse."""
+    dropped) or ``M/d/yyyy``, then any ``extra_formats`` (Spark datetime
+    patterns) in order.  Impossible dates do not parse."""
     s = strip(c)
-    return F.to_date(
-        F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
-        .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-              F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(s.rlike(US_DATE_PATTERN), F.try_to_timestamp(s, F.lit("M/d/yyyy"))))
+    parsed = (F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
+              .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+                    F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
+              .when(s.rlike(US_DATE_PATTERN), F.try_to_timestamp(s, F.lit("M/d/yyyy"))))
+    for fmt in extra_formats:
+        parsed = F.coalesce(parsed, F.try_to_timestamp(s, F.lit(fmt)))
+    return F.to_date(parsed)

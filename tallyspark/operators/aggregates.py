@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from tallyspark.functions.money import EXPENSE, INCOME, as_money, flow, total
 from tallyspark.functions.periods import month_bounds, month_spine, period_of
 from tallyspark.operators.filters import filter_date_range, filter_month, filter_types
+from tallyspark.operators.ids import consecutive_ids
 from tallyspark.operators.joins import category_names
 from tallyspark.schema import MONEY
 
@@ -175,12 +176,10 @@ def category_trend(entries: DataFrame, categories: DataFrame, year: int, month:
     One range-filtered scan summed by (month, category id) before the names
     are joined; a month and category appear when they have expense entries.
     """
-    if months <= 0:
-        return category_breakdown(entries.limit(0), categories, EXPENSE, None, None).select(
-            F.lit(None).cast("string").alias("period"), "category", "amount")
-    first, _ = month_bounds(*_shift_month(year, month, 1 - months))
+    first, _ = month_bounds(*_shift_month(year, month, 1 - max(months, 1)))
     _, last = month_bounds(year, month)
-    by_id = (filter_date_range(entries, first, last).where(F.col("type") == F.lit(EXPENSE))
+    in_window = filter_date_range(entries, first, last) if months > 0 else entries.where(F.lit(False))
+    by_id = (in_window.where(F.col("type") == F.lit(EXPENSE))
              .groupBy(period_of(F.col("date")).alias("period"), "category_id")
              .agg(F.sum("amount").alias("amount")))
     names = category_names(categories)
@@ -245,7 +244,6 @@ def accounts_report(balances: DataFrame) -> DataFrame:
 
 def rank_by(df: DataFrame, order: list, name: str) -> DataFrame:
     """Add a 1-based position in a global order without a single-partition window."""
-    from tallyspark.operators.ids import consecutive_ids
     return consecutive_ids(df, order, None, name)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,9 +133,6 @@ def categories_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- dashboard and reports views: one scan of the entries each --------------
 
-SECTION_COLUMNS = ["section", "label", "income", "expenses", "net", "amount"]
-
-
 def _section(df: DataFrame, section: str, label=None, income=None, expenses=None, net=None,
              amount=None) -> DataFrame:
     def money_or_null(c):
@@ -197,7 +194,6 @@ def ensure_seeded(spark: SparkSession, led: Ledger) -> Ledger:
     cats_empty, accs_empty = led.categories.isEmpty(), led.accounts.isEmpty()
     if not (cats_empty or accs_empty):
         return led
-    from datetime import datetime, timezone
     accs, cats = seeded_tables(seed_rows(spark, cats_empty, accs_empty),
                                datetime.now(timezone.utc).replace(tzinfo=None))
     return Ledger(accounts=led.accounts.unionByName(accs), categories=led.categories.unionByName(cats),

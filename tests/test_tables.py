@@ -181,3 +181,33 @@ def test_missing_table_reads_empty_with_columns(spark, out_dir):
     df = read_table(spark, f"{out_dir}/no-such-ledger", "budgets")
     assert df.count() == 0
     assert df.columns == ["id", "category_id", "period", "amount"]
+
+
+def test_adds_are_idempotent(spark):
+    from tallyspark.operators import maintenance as mnt
+    from tests.sample_ledger import ACCOUNT_ROWS
+    from tallyspark.schema import ACCOUNTS, CATEGORIES
+    acc_req = spark.createDataFrame(
+        [(1, "add", " Wallet ", None, "wallet", None, None), (2, "add", "Wallet", None, "bank", D("5"), None),
+         (3, "add", "Checking", None, "bank", D("1"), None)],
+        "seq long, action string, name string, new_name string, type string, starting_balance decimal(18,2), "
+        "apply_balance boolean")
+    once = mnt.add_accounts(spark.createDataFrame(ACCOUNT_ROWS, ACCOUNTS), acc_req, NOW)
+    once_rows = sorted(once.collect(), key=lambda r: r.id)
+    assert [(r.id, r.name, r.type, r.starting_balance) for r in once_rows] == [
+        (1, "Checking", "bank", D("48.00")), (2, "Wallet", "wallet", D("0.00"))]
+    twice = mnt.add_accounts(spark.createDataFrame(once_rows, ACCOUNTS), acc_req, NOW)
+    assert sorted(twice.collect(), key=lambda r: r.id) == once_rows
+    cat_req = spark.createDataFrame([(1, "add", "Rent", None, "income", 0), (2, "add", "Tea", None, "expense", None)],
+                                    CATEGORY_REQUESTS)
+    cats = mnt.add_categories(spark.createDataFrame(CATEGORY_ROWS, CATEGORIES), cat_req, NOW)
+    cat_rows = sorted(cats.collect(), key=lambda r: r.id)
+    assert (cat_rows[-1].id, cat_rows[-1].name, cat_rows[-1].is_default) == (9, "Tea", 0) and len(cat_rows) == 9
+    again = mnt.add_categories(spark.createDataFrame(cat_rows, CATEGORIES), cat_req, NOW)
+    assert sorted(again.collect(), key=lambda r: r.id) == cat_rows
+
+
+def test_extra_statement_date_formats(spark):
+    df = spark.createDataFrame([("05.03.2024",), ("2024-03-05",)], "s string")
+    got = [r[0] for r in df.select(parse_statement_date(F.col("s"), ("dd.MM.yyyy",))).collect()]
+    assert got == [date(2024, 3, 5), date(2024, 3, 5)]
