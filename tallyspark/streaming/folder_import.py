@@ -8,7 +8,9 @@ reject, create unknown accounts and categories, number entries) against the
 ledger as it stood before that batch: the base ledger plus the rows earlier
 batches appended.  Its outputs go to ``<out>/<part>/batch=<id>`` with
 overwrite, and earlier state is read with ``batch < id``, so a rerun batch
-recomputes and replaces exactly its own rows.
+recomputes and replaces exactly its own rows.  The largest ids each batch
+leaves are kept in a one-row table per batch, so numbering never rescans
+the entries.
 """
 
 from __future__ import annotations
@@ -51,19 +53,54 @@ def _appended(spark: SparkSession, out: str, part: str, before: int) -> DataFram
         raise
 
 
+def _largest_ids(spark: SparkSession, base_folder: str, out: str, before: int) -> DataFrame:
+    """One row: the largest account, category and entry ids before batch ``before``.
+
+    The base ledger is scanned for them once, by the first batch, and stored
+    as ``ids/batch=-1``; every batch then stores the largest ids it leaves.
+    Later batches read these few rows instead of scanning the entries.
+    """
+    path = f"{out}/ids"
+    try:
+        known = spark.read.parquet(path).where(F.col("batch") < before)
+        if not known.isEmpty():
+            return known.agg(*[F.max(c).alias(c) for c in ("accounts", "categories", "entries")])
+    except Exception as err:
+        if not ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
+            raise
+    base = read_ledger(spark, base_folder)
+    largest = (base.accounts.select(F.col("id").alias("accounts"), F.lit(None).cast("bigint").alias("categories"),
+                                    F.lit(None).cast("bigint").alias("entries"))
+               .unionByName(base.categories.select(F.lit(None).cast("bigint").alias("accounts"),
+                                                   F.col("id").alias("categories"),
+                                                   F.lit(None).cast("bigint").alias("entries")))
+               .unionByName(base.transactions.select(F.lit(None).cast("bigint").alias("accounts"),
+                                                     F.lit(None).cast("bigint").alias("categories"),
+                                                     F.col("id").alias("entries")))
+               .agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("accounts", "categories", "entries")]))
+    largest.write.mode("overwrite").parquet(f"{path}/batch=-1")
+    return spark.read.parquet(f"{path}/batch=-1")
+
+
 def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         base = read_ledger(spark, base_folder)
         accounts = base.accounts.unionByName(_appended(spark, out, "accounts", batch_id))
         categories = base.categories.unionByName(_appended(spark, out, "categories", batch_id))
-        entries = base.transactions.unionByName(_appended(spark, out, "entries", batch_id))
+        largest = _largest_ids(spark, base_folder, out, batch_id).cache()
+        # Name lookups need the dimension rows; the numbering needs only the largest ids.
+        accounts_ids = largest.select(F.col("accounts").alias("id"))
+        categories_ids = largest.select(F.col("categories").alias("id"))
+        entries = largest.select(F.col("entries").alias("id"))
         staged_path = f"{out}/staged/batch={batch_id}"
         normalize_lines(statement_rows(batch)).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         staged.where(F.col("rejected")).select("file", "line").write.mode("overwrite").parquet(
             f"{out}/rejects/batch={batch_id}")
-        result = import_lines(staged, accounts, categories, entries, now)
+        result = import_lines(staged, accounts, categories, entries, now,
+                              largest_account_id=accounts_ids, largest_category_id=categories_ids)
         loaded = result["loaded"]
         result["new_accounts"].write.mode("overwrite").parquet(f"{out}/accounts/batch={batch_id}")
         result["new_categories"].write.mode("overwrite").parquet(f"{out}/categories/batch={batch_id}")
@@ -73,6 +110,18 @@ def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFr
         (staged.where(~F.col("rejected")).join(loaded.select("file", "line", "id"), ["file", "line"])
          .select("file", "line", "id", "account", "category", "type", "amount", "date", "note")
          .write.mode("overwrite").parquet(f"{out}/loaded/batch={batch_id}"))
+        after = (largest.unionByName(spark.read.parquet(f"{out}/accounts/batch={batch_id}").select(
+                     F.col("id").alias("accounts"), F.lit(None).cast("bigint").alias("categories"),
+                     F.lit(None).cast("bigint").alias("entries")))
+                 .unionByName(spark.read.parquet(f"{out}/categories/batch={batch_id}").select(
+                     F.lit(None).cast("bigint").alias("accounts"), F.col("id").alias("categories"),
+                     F.lit(None).cast("bigint").alias("entries")))
+                 .unionByName(spark.read.parquet(f"{out}/entries/batch={batch_id}").select(
+                     F.lit(None).cast("bigint").alias("accounts"), F.lit(None).cast("bigint").alias("categories"),
+                     F.col("id").alias("entries")))
+                 .agg(*[F.max(c).alias(c) for c in ("accounts", "categories", "entries")]))
+        after.write.mode("overwrite").parquet(f"{out}/ids/batch={batch_id}")
+        largest.unpersist()
     return run
 
 
