@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import calendar
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def period_label(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}"
 
 
+def naive_timestamp(moment: datetime) -> Column:
+    """A naive date-time as a TIMESTAMP_NTZ literal, the same wall-clock time
+    whatever the session or machine time zone."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def period_of(date_col: Column) -> Column:
     """The ``YYYY-MM`` label of a date column."""
     return F.date_format(date_col, "yyyy-MM")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.money import EXPENSE
+from tallyspark.functions.periods import naive_timestamp
 from tallyspark.functions.text import is_blank, stripped_or_null
 from tallyspark.operators.ids import consecutive_ids
 from tallyspark.operators.joins import categories_in_use, lowest_id_by_name, resolve_names
@@ -38,7 +39,7 @@ DEFAULT_ACCOUNT = ("Checking", "bank", "2000.00")
 
 
 def _now(now: datetime) -> Column:
-    return F.lit(now).cast("timestamp_ntz")
+    return naive_timestamp(now)
 
 
 def _lowest_seq_wins(df: DataFrame, key: Column | str, flag: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyspark.functions.periods import naive_timestamp
 from tallyspark.operators.ingest import import_lines, normalize_lines
 from tallyspark.schema import ACCOUNTS, CATEGORIES, TRANSACTIONS
 from tallyspark.sources.ledger import read_ledger
@@ -105,7 +106,7 @@ def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFr
         result["new_accounts"].write.mode("overwrite").parquet(f"{out}/accounts/batch={batch_id}")
         result["new_categories"].write.mode("overwrite").parquet(f"{out}/categories/batch={batch_id}")
         loaded.select("id", "account_id", "category_id", "amount", "type", "date", "note",
-                      F.lit(now).cast("timestamp_ntz").alias("created_at")).write.mode("overwrite").parquet(
+                      naive_timestamp(now).alias("created_at")).write.mode("overwrite").parquet(
             f"{out}/entries/batch={batch_id}")
         (staged.where(~F.col("rejected")).join(loaded.select("file", "line", "id"), ["file", "line"])
          .select("file", "line", "id", "account", "category", "type", "amount", "date", "note")
