@@ -44,15 +44,17 @@ def budget_vs_actual(categories: DataFrame, budgets: DataFrame, entries: DataFra
 def budget_vs_actual_all_periods(categories: DataFrame, budgets: DataFrame, entries: DataFrame) -> DataFrame:
     """Budget versus actual for every expense category and every valid budgeted month.
 
-    Spending is summed in one scan by (category id, month) and only for
-    months that some budget names.  The period-by-category grid is the
-    product of two bounded dimensions (distinct budget months and expense
-    categories), never of fact rows.
+    Spending is summed in one scan by (category id, month).  The
+    period-by-category grid is the product of two dimensions (distinct valid
+    budget months and expense categories), never of fact rows.
     """
     periods = (budgets.where(F.col("period").rlike(PERIOD_PATTERN))
                .select(F.col("period").alias("period")).distinct())
     cats = expense_categories(categories)
-    grid = periods.crossJoin(cats)
+    # Valid periods match yyyy-MM with a month of 01-12, so there are at most
+    # 10,000 x 12 distinct ones whatever the data: a proven bound, so the
+    # months are broadcast to the category rows.
+    grid = cats.crossJoin(F.broadcast(periods))
     bud = (budgets.select(F.col("category_id").alias("_bcid"), F.col("period").alias("_bp"),
                           F.coalesce("amount", _zero()).alias("budget")))
     month_of_entry = period_of(F.col("date"))
