@@ -56,3 +56,20 @@ def test_upsert_is_idempotent(spark, folder):
 def test_shares_add_up_to_one(spark, folder):
     shares = reports.category_share(spark, folder).groupBy("type").agg(F.sum("share").alias("s")).collect()
     assert all(r.s is None or abs(r.s - 1.0) < 1e-9 for r in shares)
+
+
+@pytest.mark.parametrize("job", ["import_transactions", "accounts_report", "assign_ids"])
+def test_results_do_not_depend_on_partitioning(spark, folder, job, tmp_path):
+    from tallyspark.plans import entries, ingest
+    run = {"import_transactions": lambda p: ingest.import_transactions(spark, folder, out_dir=str(tmp_path / p)),
+           "accounts_report": lambda p: reports.accounts_report(spark, folder),
+           "assign_ids": lambda p: entries.assign_ids(spark, folder)}[job]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(run(f"p{n}").collect(), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
