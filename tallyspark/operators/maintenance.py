@@ -42,6 +42,12 @@ def _now(now: datetime) -> Column:
     return naive_timestamp(now)
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """Checkpoint judged requests (one row per request, so small) once, so the
+    lookups in large tables behind them run once however often the result is used."""
+    return df.checkpoint(eager=True)
+
+
 def _lowest_seq_wins(df: DataFrame, key: Column | str, flag: str) -> DataFrame:
     """Mark with ``flag`` the rows holding the lowest seq of their non-null key."""
     k = F.col(key) if isinstance(key, str) else key
@@ -96,10 +102,10 @@ def _adds(requests: DataFrame) -> DataFrame:
 
 def add_status(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Per add request: ``blank``, ``exists`` (stored or by a lower-seq add) or ``added``."""
-    adds = _adds(requests)
     stored_names = stored.where(F.col("name").isNotNull()).select(F.col("name").alias("_sn")).distinct()
+    adds = _adds(requests)
+    adds = _settled(adds.join(stored_names, adds["_name"] == stored_names["_sn"], "left"))
     marked = _lowest_seq_wins(adds, "_name", "_first")
-    marked = marked.join(stored_names, marked["_name"] == stored_names["_sn"], "left")
     status = (F.when(F.col("_name").isNull(), F.lit("blank"))
               .when(F.col("_sn").isNotNull() | ~F.col("_first"), F.lit("exists"))
               .otherwise(F.lit("added")))
@@ -142,7 +148,7 @@ def update_account_status(requests: DataFrame, accounts: DataFrame, name_conflic
     new name; the others get ``conflict``.
     """
     ups = _targets(requests.where(F.col("action") == "update"), accounts)
-    ups = ups.withColumn("_new", stripped_or_null(F.col("new_name")))
+    ups = _settled(ups.withColumn("_new", stripped_or_null(F.col("new_name"))))
     found = F.col("_target").isNotNull()
     ups = _lowest_seq_wins(ups, F.when(found, F.col("_target")), "_first_target")
     if name_conflicts:
@@ -197,7 +203,7 @@ def rename_status(requests: DataFrame, categories: DataFrame) -> DataFrame:
     ren = _targets(requests.where(F.col("action") == "rename"), categories)
     ren = ren.withColumn("_new", stripped_or_null(F.col("new_name")))
     taken = categories.where(F.col("name").isNotNull()).select(F.col("name").alias("_taken")).distinct()
-    ren = ren.join(taken, ren["_new"] == taken["_taken"], "left")
+    ren = _settled(ren.join(taken, ren["_new"] == taken["_taken"], "left"))
     candidate = (F.col("name").isNotNull() & F.col("_new").isNotNull() & F.col("_taken").isNull()
                  & F.col("_target").isNotNull())
     ren = _lowest_seq_wins(ren, F.when(candidate, F.col("_target")), "_first_target")
@@ -221,8 +227,8 @@ def delete_status(requests: DataFrame, categories: DataFrame, entries: DataFrame
     dels = _targets(requests.where(F.col("action") == "delete"), categories)
     info = categories.select(F.col("id").alias("_tid"), F.coalesce("is_default", F.lit(0)).alias("_default"))
     used = categories_in_use(categories, entries).select(F.col("id").alias("_uid"))
-    dels = (dels.join(info, dels["_target"] == info["_tid"], "left")
-            .join(used, F.col("_target") == used["_uid"], "left"))
+    dels = _settled(dels.join(info, dels["_target"] == info["_tid"], "left")
+                    .join(used, F.col("_target") == used["_uid"], "left"))
     candidate = F.col("_target").isNotNull() & (F.col("_default") != 1) & F.col("_uid").isNull()
     dels = _lowest_seq_wins(dels, F.when(candidate, F.col("_target")), "_first")
     status = (F.when(F.col("_target").isNull(), F.lit("not-found"))
@@ -247,42 +253,48 @@ def category_request_outcomes(categories: DataFrame, entries: DataFrame, request
     table.  Adds are judged like ``add_categories`` and also refuse a kind
     other than expense, income or savings (``bad-kind``); a name that an add
     and a rename would both create goes to the lowest seq, and so does a row
-    that a rename and a delete both hit; the loser gets ``conflict``.
+    that a rename and a delete both hit; the loser gets ``conflict``.  Every
+    request is judged once and the judged batch is checkpointed, so the
+    table lookups behind it (the entries scan of the in-use check among
+    them) run once.
     """
+    none_long, none_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     adds = add_status(requests, categories)
     adds = adds.withColumn("status", F.when((F.col("status") == "added") & ~F.coalesce(
         F.col("kind").isin(*CATEGORY_KINDS), F.lit(False)), F.lit("bad-kind")).otherwise(F.col("status")))
-    renames = rename_status(requests, categories)
-    deletes = delete_status(requests, categories, entries)
-    effects = (adds.select("seq", "action", "status", F.lit(None).cast("bigint").alias("_target"),
-                           F.when(F.col("status") == "added", F.col("_name")).alias("_creates"))
-               .unionByName(renames.select("seq", "action", "status",
-                                           F.when(F.col("status") == "renamed", F.col("_target")).alias("_target"),
-                                           F.when(F.col("status") == "renamed", F.col("_new")).alias("_creates")))
-               .unionByName(deletes.select("seq", "action", "status",
-                                           F.when(F.col("status") == "deleted", F.col("_target")).alias("_target"),
-                                           F.lit(None).cast("string").alias("_creates"))))
-    effects = _lowest_seq_wins(effects, "_target", "_ft")
-    effects = _lowest_seq_wins(effects, "_creates", "_fc")
-    applied = ("added", "renamed", "deleted")
-    final = effects.withColumn("status", F.when(F.col("status").isin(*applied) & ~(F.col("_ft") & F.col("_fc")),
-                                                F.lit("conflict")).otherwise(F.col("status")))
-    final = final.select("seq", "action", "status").cache()
-
-    def won(df: DataFrame) -> DataFrame:
-        return df.drop("status").join(final.select("seq", "status"), "seq")
-
-    next_cats = apply_deletes(apply_renames(categories, won(renames)), won(deletes))
-    added = won(adds).where(F.col("status") == "added")
+    effects = (
+        adds.select("seq", "action", "status", none_long.alias("_target"),
+                    F.when(F.col("status") == "added", F.col("_name")).alias("_creates"),
+                    "kind", "is_default", none_text.alias("_gone"))
+        .unionByName(rename_status(requests, categories).select(
+            "seq", "action", "status", F.when(F.col("status") == "renamed", F.col("_target")).alias("_target"),
+            F.when(F.col("status") == "renamed", F.col("_new")).alias("_creates"),
+            none_text.alias("kind"), F.lit(None).cast("int").alias("is_default"), none_text.alias("_gone")))
+        .unionByName(delete_status(requests, categories, entries).select(
+            "seq", "action", "status", F.when(F.col("status") == "deleted", F.col("_target")).alias("_target"),
+            none_text.alias("_creates"), none_text.alias("kind"), F.lit(None).cast("int").alias("is_default"),
+            F.when(F.col("status") == "deleted", F.col("name")).alias("_gone"))))
+    effects = _lowest_seq_wins(_lowest_seq_wins(effects, "_target", "_ft"), "_creates", "_fc")
+    applied = F.col("status").isin("added", "renamed", "deleted")
+    final = _settled(effects.withColumn(
+        "status", F.when(applied & ~(F.col("_ft") & F.col("_fc")), F.lit("conflict")).otherwise(F.col("status"))))
+    renamed = final.where((F.col("action") == "rename") & (F.col("status") == "renamed")).select(
+        F.col("_target").alias("_tid"), F.col("_creates").alias("_nn"))
+    gone = final.where((F.col("action") == "delete") & (F.col("status") == "deleted")).select("_gone").distinct()
+    kept = (categories.join(renamed, categories["id"] == renamed["_tid"], "left")
+            .select("id", F.coalesce(F.col("_nn"), F.col("name")).alias("name"), "kind", "is_default", "created_at"))
+    kept = kept.join(gone, kept["name"] == gone["_gone"], "left_anti")
+    added = final.where((F.col("action") == "add") & (F.col("status") == "added"))
     numbered = consecutive_ids(added, ["seq"], categories, "id")
-    new_rows = numbered.select("id", F.col("_name").alias("name"), "kind",
+    new_rows = numbered.select("id", F.col("_creates").alias("name"), "kind",
                                F.coalesce("is_default", F.lit(0)).cast("int").alias("is_default"),
                                _now(now).alias("created_at"))
-    ids = (numbered.select("seq", F.col("id").alias("_added_id"))
-           .unionByName(won(renames).where(F.col("status") == "renamed")
-                        .select("seq", F.col("_target").alias("_added_id"))))
-    out = final.join(ids, "seq", "left").select("seq", "action", "status", F.col("_added_id").alias("id"))
-    return out, next_cats.unionByName(new_rows)
+    ids = numbered.select("seq", F.col("id").alias("_added_id"))
+    out = (final.join(ids, "seq", "left")
+           .select("seq", "action", "status",
+                   F.coalesce(F.col("_added_id"), F.when(F.col("status") == "renamed", F.col("_target")))
+                   .alias("id")))
+    return out, kept.unionByName(new_rows)
 
 
 # --- setup checks, seeding ---------------------------------------------------

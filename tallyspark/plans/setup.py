@@ -35,7 +35,7 @@ def rename_categories(spark: SparkSession, folder: str, out_dir: str | None = No
     """Judge and apply category renames; writes the next categories table, returns (seq, status, id)."""
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "category_requests")
-    judged = mnt.rename_status(req, led.categories).cache()
+    judged = mnt.rename_status(req, led.categories)
     out = out_dir or new_output_dir(spark, "rename-categories")
     write_parquet(mnt.apply_renames(led.categories, judged), f"{out}/{TABLE_FILES['categories']}")
     return judged.select("seq", "status", F.when(F.col("status") == "renamed", F.col("_target")).alias("id"))
@@ -45,7 +45,7 @@ def update_accounts(spark: SparkSession, folder: str, out_dir: str | None = None
     """Judge and apply account updates; writes the next accounts table, returns (seq, status, id)."""
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "account_requests")
-    judged = mnt.update_account_status(req, led.accounts).cache()
+    judged = mnt.update_account_status(req, led.accounts)
     out = out_dir or new_output_dir(spark, "update-accounts")
     write_parquet(mnt.apply_account_updates(led.accounts, judged), f"{out}/{TABLE_FILES['accounts']}")
     return judged.select("seq", "status", F.when(F.col("status") == "updated", F.col("_target")).alias("id"))
@@ -55,7 +55,7 @@ def delete_categories(spark: SparkSession, folder: str, out_dir: str | None = No
     """Judge and apply category deletions; writes the next categories table, returns (seq, status)."""
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "category_requests")
-    judged = mnt.delete_status(req, led.categories, led.transactions).cache()
+    judged = mnt.delete_status(req, led.categories, led.transactions)
     out = out_dir or new_output_dir(spark, "delete-categories")
     write_parquet(mnt.apply_deletes(led.categories, judged), f"{out}/{TABLE_FILES['categories']}")
     return judged.select("seq", "status")
