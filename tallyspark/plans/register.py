@@ -72,9 +72,14 @@ def categories_in_use(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _edit_session(spark: SparkSession, folder: str, start: date, end: date):
+    """The ledger, the view's ids and the edited copy of one edit session.
+
+    The view ids are used for deletions, retained rows and outcomes alike,
+    so they are checkpointed once rather than read from the entries each time.
+    """
     led = read_ledger(spark, folder)
     edited = read_input(spark, folder, "register_edits")
-    return led, reg.view_ids(led.transactions, start, end), edited
+    return led, reg.view_ids(led.transactions, start, end).checkpoint(eager=True), edited
 
 
 def edit_deleted_ids(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END) -> DataFrame:
