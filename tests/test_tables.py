@@ -211,3 +211,13 @@ def test_extra_statement_date_formats(spark):
     df = spark.createDataFrame([("05.03.2024",), ("2024-03-05",)], "s string")
     got = [r[0] for r in df.select(parse_statement_date(F.col("s"), ("dd.MM.yyyy",))).collect()]
     assert got == [date(2024, 3, 5), date(2024, 3, 5)]
+
+
+def test_conform_schema_fills_drops_and_orders(spark):
+    from tallyspark.schema import conform_schema
+    df = spark.createDataFrame([(5, "x", None, "memo")], "amount int, type string, date date, memo string")
+    out = conform_schema(df, "transactions")
+    assert out.columns == ["id", "account_id", "category_id", "amount", "type", "date", "note", "created_at"]
+    row = out.first()
+    assert (row.id, row.account_id, row.category_id, row.amount, row.type, row.note, row.created_at) == (
+        0, 0, 0, D("5.00"), "x", "", None)
