@@ -38,10 +38,6 @@ DEFAULT_CATEGORIES = [
 DEFAULT_ACCOUNT = ("Checking", "bank", "2000.00")
 
 
-def _now(now: datetime) -> Column:
-    return naive_timestamp(now)
-
-
 def _settled(df: DataFrame) -> DataFrame:
     """Checkpoint judged requests (one row per request, so small) once, so the
     lookups in large tables behind them run once however often the result is used."""
@@ -86,7 +82,7 @@ def new_entries(requests: DataFrame, entries: DataFrame, accounts: DataFrame, ca
     resolved = resolve_names(requests, accounts, categories)
     numbered = consecutive_ids(resolved, ["seq"], entries, "id")
     return numbered.select("seq", "id", "account_id", "category_id", F.col("amount").cast(MONEY).alias("amount"),
-                           "type", "date", "note", _now(now).alias("created_at"))
+                           "type", "date", "note", naive_timestamp(now).alias("created_at"))
 
 
 def append_transactions(entries: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -118,20 +114,17 @@ def add_accounts(accounts: DataFrame, requests: DataFrame, now: datetime) -> Dat
     numbered = consecutive_ids(added, ["seq"], accounts, "id")
     rows = numbered.select("id", F.col("_name").alias("name"), "type",
                            F.coalesce("starting_balance", F.lit(0).cast(MONEY)).cast(MONEY).alias("starting_balance"),
-                           _now(now).alias("created_at"))
+                           naive_timestamp(now).alias("created_at"))
     return accounts.unionByName(rows)
 
 
-def add_categories(categories: DataFrame, requests: DataFrame, now: datetime,
-                   check_kind: bool = False) -> DataFrame:
+def add_categories(categories: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
     """Next categories: stored rows plus one row per new exact name, whatever the kind clashes with."""
     added = add_status(requests, categories).where(F.col("status") == "added")
-    if check_kind:
-        added = added.where(F.col("kind").isin(*CATEGORY_KINDS))
     numbered = consecutive_ids(added, ["seq"], categories, "id")
     rows = numbered.select("id", F.col("_name").alias("name"), "kind",
                            F.coalesce("is_default", F.lit(0)).cast("int").alias("is_default"),
-                           _now(now).alias("created_at"))
+                           naive_timestamp(now).alias("created_at"))
     return categories.unionByName(rows)
 
 
@@ -191,7 +184,7 @@ def account_request_outcomes(accounts: DataFrame, requests: DataFrame, now: date
     new_rows = (added.join(numbered, "seq")
                 .select(F.col("_new_id").alias("id"), F.col("_name").alias("name"), "type",
                         F.coalesce("starting_balance", F.lit(0).cast(MONEY)).cast(MONEY).alias("starting_balance"),
-                        _now(now).alias("created_at")))
+                        naive_timestamp(now).alias("created_at")))
     next_accounts = apply_account_updates(accounts, ups).unionByName(new_rows)
     return add_out.unionByName(up_out), next_accounts
 
@@ -288,7 +281,7 @@ def category_request_outcomes(categories: DataFrame, entries: DataFrame, request
     numbered = consecutive_ids(added, ["seq"], categories, "id")
     new_rows = numbered.select("id", F.col("_creates").alias("name"), "kind",
                                F.coalesce("is_default", F.lit(0)).cast("int").alias("is_default"),
-                               _now(now).alias("created_at"))
+                               naive_timestamp(now).alias("created_at"))
     ids = numbered.select("seq", F.col("id").alias("_added_id"))
     out = (final.join(ids, "seq", "left")
            .select("seq", "action", "status",
@@ -342,8 +335,8 @@ def seed_rows(spark: SparkSession, categories_empty: bool, accounts_empty: bool)
 def seeded_tables(seed: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
     """The seed rows shaped as accounts and categories rows."""
     cats = seed.where(F.col("table") == "categories").select(
-        "id", "name", "kind", "is_default", _now(now).alias("created_at"))
+        "id", "name", "kind", "is_default", naive_timestamp(now).alias("created_at"))
     accs = seed.where(F.col("table") == "accounts").select(
-        "id", "name", "type", "starting_balance", _now(now).alias("created_at"))
+        "id", "name", "type", "starting_balance", naive_timestamp(now).alias("created_at"))
     return (accs.select([F.col(f.name).cast(f.dataType) for f in ACCOUNTS.fields]),
             cats.select([F.col(f.name).cast(f.dataType) for f in CATEGORIES.fields]))
