@@ -221,3 +221,20 @@ def test_conform_schema_fills_drops_and_orders(spark):
     row = out.first()
     assert (row.id, row.account_id, row.category_id, row.amount, row.type, row.note, row.created_at) == (
         0, 0, 0, D("5.00"), "x", "", None)
+
+
+def test_empty_ledger_is_seeded(spark, out_dir):
+    from tallyspark.plans import reports
+    schema = ("seq long, account string, category string, amount decimal(18,2), type string, date date, "
+              "note string")
+    folder = write_ledger(spark, f"{out_dir}/in", accounts=[], categories=[], entries=[entry(1, "10", "income")])
+    spark.createDataFrame([(1, "Checking", "Salary", D("5"), "income", date(2025, 8, 1), "")], schema) \
+        .write.parquet(f"{folder}/entry_requests.parquet")
+    seeded = {(r.table, r.id): r for r in setup.seed_defaults(spark, folder, out_dir=f"{out_dir}/o").collect()}
+    assert len(seeded) == 9
+    assert (seeded[("categories", 7)].name, seeded[("categories", 7)].kind) == ("Salary", "income")
+    assert (seeded[("accounts", 1)].name, seeded[("accounts", 1)].starting_balance) == ("Checking", D("2000.00"))
+    assert read_table(spark, f"{out_dir}/o", "categories").count() == 8
+    kpi = [r for r in reports.dashboard_month(spark, folder, 2025, 8).collect() if r.section == "kpi"][0]
+    assert (kpi.income, kpi.amount) == (D("10.00"), D("2010.00"))
+    assert [r.status for r in entries.validate_transactions(spark, folder).collect()] == ["no-dimensions"]
