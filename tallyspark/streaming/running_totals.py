@@ -27,8 +27,8 @@ def _write_batch(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _run(agg: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+def _run(agg: DataFrame, out: str, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
+    writer = (agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_write_batch(out)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -54,12 +54,18 @@ def month_flow_updates(entries: DataFrame) -> DataFrame:
 
 def start_balances(spark: SparkSession, incoming: str, out: str, checkpoint: str, once: bool = True,
                    files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep per-account flows current.  The state grows with the accounts, so
+    each micro-batch writes only the accounts it changed (update mode)."""
     return _run(account_flow_updates(entry_stream(spark, incoming, files_per_batch)), out, checkpoint, once)
 
 
 def start_cashflow(spark: SparkSession, incoming: str, out: str, checkpoint: str, once: bool = True,
                    files_per_batch: int | None = None) -> StreamingQuery:
-    return _run(month_flow_updates(entry_stream(spark, incoming, files_per_batch)), out, checkpoint, once)
+    """Keep monthly flows current.  The state is one row per calendar month, so
+    each micro-batch writes the whole result (complete mode) and readers need
+    only the latest batch."""
+    return _run(month_flow_updates(entry_stream(spark, incoming, files_per_batch)), out, checkpoint, once,
+                mode="complete")
 
 
 def _latest(spark: SparkSession, out: str, key: str, values: list[str]) -> DataFrame:
@@ -81,7 +87,8 @@ def current_balances(spark: SparkSession, out: str, accounts: DataFrame) -> Data
 
 
 def current_cashflow(spark: SparkSession, out: str) -> DataFrame:
-    """Per month with dated entries: income, expenses and net from the latest update."""
-    months = _latest(spark, out, "period", ["income", "expenses"])
+    """Per month with dated entries: income, expenses and net, from the latest complete batch."""
+    last = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+    months = spark.read.parquet(f"{out}/batch_id={last}")
     return months.select("period", "income", "expenses",
                          as_money(F.col("income") - F.col("expenses")).alias("net"))
