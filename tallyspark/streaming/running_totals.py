@@ -68,15 +68,43 @@ def start_cashflow(spark: SparkSession, incoming: str, out: str, checkpoint: str
                 mode="complete")
 
 
-def _latest(spark: SparkSession, out: str, key: str, values: list[str]) -> DataFrame:
-    updates = spark.read.parquet(out)
+def _latest(updates: DataFrame, key: str, values: list[str]) -> DataFrame:
     latest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(key, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def current_balances(spark: SparkSession, out: str, accounts: DataFrame) -> DataFrame:
-    """Every account's balance from the latest update of its running flows; idle accounts kept."""
-    flows = _latest(spark, out, "account_id", ["income_in", "expense_out"])
+FLOW_COLUMNS = ["income_in", "expense_out"]
+
+
+def _balance_updates(spark: SparkSession, out: str, snapshot: str | None) -> DataFrame:
+    updates = spark.read.parquet(out)
+    if snapshot is None:
+        return updates
+    base = spark.read.parquet(snapshot)
+    through = base.agg(F.max("batch_id")).first()[0]
+    later = updates.where(F.col("batch_id") > F.lit(through)) if through is not None else updates
+    return base.unionByName(later.select(*base.columns))
+
+
+def compact_balances(spark: SparkSession, out: str, snapshot: str, previous: str | None = None) -> str:
+    """Write each account's latest flows so far to a new ``snapshot`` folder.
+
+    Update batches accumulate one folder per micro-batch; a snapshot holds
+    one row per account (with the batch it is current through), so readers
+    need the snapshot plus only the batches written after it.  ``previous``
+    is the snapshot to build on, if any.
+    """
+    latest = _latest(_balance_updates(spark, out, previous), "account_id", FLOW_COLUMNS + ["batch_id"])
+    latest.write.mode("errorifexists").parquet(snapshot)
+    return snapshot
+
+
+def current_balances(spark: SparkSession, out: str, accounts: DataFrame, snapshot: str | None = None) -> DataFrame:
+    """Every account's balance from the latest update of its running flows; idle accounts kept.
+
+    With ``snapshot`` (from ``compact_balances``), only batches after it are read.
+    """
+    flows = _latest(_balance_updates(spark, out, snapshot), "account_id", FLOW_COLUMNS)
     zero = F.lit(0).cast(MONEY)
     return (accounts.join(flows, accounts["id"] == flows["account_id"], "left")
             .select("id", F.coalesce("starting_balance", zero).alias("starting_balance"),

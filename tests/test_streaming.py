@@ -29,6 +29,12 @@ def test_balances_and_cashflow_survive_a_restart(spark, out_dir):
     accounts = spark.read.parquet(f"{ledger}/ledger_accounts.parquet")
     bal = running_totals.current_balances(spark, f"{out_dir}/bal", accounts).collect()
     assert [(r.id, r.current_balance) for r in bal] == [(1, D("5260.73"))]
+    # Compact, let one more entry arrive, and read the snapshot plus the later batch.
+    snap = running_totals.compact_balances(spark, f"{out_dir}/bal", f"{out_dir}/bal-snap")
+    _arrive(spark, [entry(22, "0.73", "expense")], f"{incoming}-bal")
+    running_totals.start_balances(spark, f"{incoming}-bal", f"{out_dir}/bal", f"{out_dir}/bal-ckpt").awaitTermination()
+    bal = running_totals.current_balances(spark, f"{out_dir}/bal", accounts, snapshot=snap).collect()
+    assert [(r.id, r.current_balance) for r in bal] == [(1, D("5260.00"))]
     cf = {r.period: (r.income, r.expenses) for r in running_totals.current_cashflow(spark, f"{out_dir}/cf").collect()}
     assert cf == {"2025-08": (D("5407.00"), D("157.27")), "2025-03": (D("0.00"), D("30.00"))}
 
