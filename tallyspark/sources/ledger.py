@@ -53,3 +53,13 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_entries(df: DataFrame, path: str) -> DataFrame:
+    """Write an entries table, rows sorted by date within each file, and return it read back.
+
+    The sort is local to each task (no shuffle).  It clusters dates inside
+    each file, so the min/max statistics of Parquet row groups let
+    date-range reports skip most of a large table.
+    """
+    return write_parquet(df.sortWithinPartitions("date"), path)
