@@ -238,3 +238,27 @@ def test_empty_ledger_is_seeded(spark, out_dir):
     kpi = [r for r in reports.dashboard_month(spark, folder, 2025, 8).collect() if r.section == "kpi"][0]
     assert (kpi.income, kpi.amount) == (D("10.00"), D("2010.00"))
     assert [r.status for r in entries.validate_transactions(spark, folder).collect()] == ["no-dimensions"]
+
+
+def test_percent_rounding_matches_float_formatting(spark):
+    import numpy as np
+    from tallyspark.functions.money import one_decimal_text, percent_text
+    # Ratios chosen to land on or near halves after scaling by 100.
+    ratios = [100.3045, 0.0225, 0.0275, 0.006825, 1.0045, 0.3594, -0.0365, 0.02649999, 12.3456, 0.0]
+    df = spark.createDataFrame([(r,) for r in ratios], "u double")
+    got = df.select("u", percent_text(F.col("u")).alias("p"), one_decimal_text(F.col("u") * 100.0).alias("l")).collect()
+    for r in got:
+        assert r.p == str(float(np.round(np.float64(r.u) * 100, 1))) + "%"
+        assert r.l == f"{r.u * 100:.1f}"
+
+
+def test_exports_read_back_as_stored(spark, out_dir):
+    from tallyspark.plans import files
+    extra = [entry(8, None, "expense", note='a, "quoted"\nnote'), entry(9, "1.5", "Expense", day=None, note="")]
+    folder = write_ledger(spark, f"{out_dir}/in", entries=ENTRY_ROWS + extra)
+    counts = {r.table: r.rows for r in files.export_all_tables(spark, folder, out_dir=f"{out_dir}/x").collect()}
+    assert counts == {"accounts": 1, "categories": 8, "transactions": 9, "budgets": 5}
+    for table in ("accounts", "categories", "transactions", "budgets"):
+        back = csv_tables.read_table_csv(spark, f"{out_dir}/x/{table}.csv", table, empty_as_null=False)
+        stored = csv_tables.read_coerced(read_table(spark, folder, table), table)
+        assert sorted(back.collect(), key=repr) == sorted(stored.collect(), key=repr)
