@@ -4,7 +4,9 @@
     python -m tallyspark dashboard_month /data/ledger --show
 
 Jobs are the public functions of ``tallyspark.plans``; with ``--out`` the
-result is written to a new path, otherwise its first rows are shown.
+result is written to a new path, with ``--explain`` its physical plan is
+printed, otherwise its first rows are shown.  Jobs that write tables do so
+while the plan is built, so ``--explain`` still writes them.
 """
 
 from __future__ import annotations
@@ -39,10 +41,13 @@ def main() -> None:
     parser.add_argument("--out", help="write the result to this new path")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     args = parser.parse_args()
     spark = SparkSession.builder.appName(f"tallyspark {args.job}").getOrCreate()
     result = known[args.job](spark, args.folder)
-    if not args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif not args.out:
         result.show(args.show, truncate=False)
     elif args.format == "csv":
         write_csv(result, args.out)
