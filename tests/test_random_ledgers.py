@@ -53,3 +53,39 @@ def test_jobs_match_sql_on_random_ledgers(spark, rows):
     con = duck(folder)
     for job, sql in JOBS:
         assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
+
+
+# Statement fields as files hold them; made up for the test, including text that must not parse.
+DATE_TEXT = st.sampled_from(["2025-08-01", " 2025-08-02 ", "8/3/2025", "12/31/2025", "2025-02-30", "2/30/2025",
+                             "2025-08-04 10:00:00", "2025-8-5", "junk", "", None, "2025-08-06T10:00:00"])
+AMOUNT_TEXT = st.sampled_from(["12.5", "-5", "0", " 42 ", "1e2", "1,234.56", "$12.00", "abc", "", None, "0.125",
+                               "-0.005", ".5", "7.", "+3", "1E-2", "inf"])
+NAME_TEXT = st.sampled_from(["Main", " Main ", "\tCard", "main", "New One", "", None, "Food", "food ", "Pay",
+                             "Café", " Rent "])
+TYPE_TEXT = st.sampled_from(["income", " expense ", "Expense", "refund", "", None])
+LINE = st.tuples(st.sampled_from(["a.csv", "b.csv", "c.csv"]), DATE_TEXT, NAME_TEXT, NAME_TEXT, TYPE_TEXT,
+                 AMOUNT_TEXT)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(LINE, min_size=1, max_size=30))
+def test_imports_match_sql_on_random_lines(spark, lines):
+    from pyspark.sql import types as T
+
+    from tallyspark.plans import ingest
+    schema = T.StructType([T.StructField(n, T.LongType() if n == "line" else T.StringType())
+                           for n in ("file", "line", "date", "account", "category", "type", "amount", "note")])
+    counters: dict[str, int] = {}
+    rows = []
+    for file, d, acc, cat, typ, amt in lines:
+        counters[file] = counters.get(file, 0) + 1
+        rows.append((file, counters[file], d, acc, cat, typ, amt, None))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_ledger(spark, folder, accounts=ACCOUNTS, categories=CATEGORIES,
+                 entries=[(5, 1, 1, Decimal("1.00"), "income", date(2025, 1, 1), None, T0)], budgets=BUDGETS,
+                 extra={"import_lines": (rows, schema)})
+    con = duck(folder)
+    for job, sql in [(ingest.import_normalize, ingest.IMPORT_NORMALIZE_SQL),
+                     (ingest.import_new_accounts, ingest.IMPORT_NEW_ACCOUNTS_SQL),
+                     (ingest.import_transactions, ingest.IMPORT_TRANSACTIONS_SQL)]:
+        assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
