@@ -89,3 +89,49 @@ def test_imports_match_sql_on_random_lines(spark, lines):
                      (ingest.import_new_accounts, ingest.IMPORT_NEW_ACCOUNTS_SQL),
                      (ingest.import_transactions, ingest.IMPORT_TRANSACTIONS_SQL)]:
         assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
+
+
+CAT_NAME = st.sampled_from(["Food", "Rent", "Pay", "Spare", "food", " Rent ", "Nowhere", "New", "", None, "  "])
+ACC_NAME = st.sampled_from(["Main", "Card", "Idle", "main", " New ", "New", "", None, "Other"])
+CATEGORY_REQUEST = st.tuples(st.sampled_from(["add", "rename", "delete"]), CAT_NAME, CAT_NAME,
+                             st.sampled_from(["expense", "income", "hobby", None]))
+ACCOUNT_REQUEST = st.tuples(st.sampled_from(["add", "update"]), ACC_NAME, ACC_NAME,
+                            st.sampled_from(["bank", "card", "Bank", None]),
+                            st.one_of(st.none(), st.decimals(min_value=Decimal("-10"), max_value=Decimal("99"),
+                                                             places=2)),
+                            st.one_of(st.none(), st.booleans()))
+BUDGET_REQUEST = st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=7)),
+                           st.sampled_from(["2025-11", "2025-12", "2025-1", " 2025-11"]),
+                           st.one_of(st.none(), st.decimals(min_value=Decimal("-5"), max_value=Decimal("500"),
+                                                            places=2)))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cats=st.lists(CATEGORY_REQUEST, max_size=12), accs=st.lists(ACCOUNT_REQUEST, max_size=12),
+       buds=st.lists(BUDGET_REQUEST, max_size=12))
+def test_guarded_batches_match_sql(spark, cats, accs, buds):
+    from tallyspark.plans import setup
+    cat_schema = ("seq long, action string, name string, new_name string, kind string, is_default int")
+    acc_schema = ("seq long, action string, name string, new_name string, type string, "
+                  "starting_balance decimal(18,2), apply_balance boolean")
+    bud_schema = "seq long, category_id long, period string, amount decimal(18,2)"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_ledger(spark, folder, accounts=ACCOUNTS, categories=CATEGORIES,
+                 entries=[(1, 1, 2, Decimal("3.00"), "expense", date(2025, 11, 2), None, T0)], budgets=BUDGETS)
+    spark.createDataFrame([(10 * i + 10, a, n, nn, k, 0) for i, (a, n, nn, k) in enumerate(cats)], cat_schema) \
+        .write.parquet(f"{folder}/category_requests.parquet")
+    spark.createDataFrame([(i + 1, a, n, nn, t, b, f) for i, (a, n, nn, t, b, f) in enumerate(accs)], acc_schema) \
+        .write.parquet(f"{folder}/account_requests.parquet")
+    spark.createDataFrame([(i + 1, c, p, a) for i, (c, p, a) in enumerate(buds)], bud_schema) \
+        .write.parquet(f"{folder}/budget_requests.parquet")
+    con = duck(folder)
+    for job, sql in [(setup.rename_categories, setup.RENAME_CATEGORIES_SQL),
+                     (setup.delete_categories, setup.DELETE_CATEGORIES_SQL),
+                     (setup.add_categories, setup.ADD_CATEGORIES_SQL),
+                     (setup.add_accounts, setup.ADD_ACCOUNTS_SQL),
+                     (setup.update_accounts, setup.UPDATE_ACCOUNTS_SQL),
+                     (setup.apply_account_requests, setup.APPLY_ACCOUNT_REQUESTS_SQL),
+                     (setup.validate_setup_rows, setup.VALIDATE_SETUP_ROWS_SQL),
+                     (budgets.upsert_budgets, budgets.UPSERT_BUDGETS_SQL),
+                     (budgets.budget_save_and_report, budgets.BUDGET_SAVE_AND_REPORT_SQL)]:
+        assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
