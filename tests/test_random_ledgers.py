@@ -135,3 +135,29 @@ def test_guarded_batches_match_sql(spark, cats, accs, buds):
                      (budgets.upsert_budgets, budgets.UPSERT_BUDGETS_SQL),
                      (budgets.budget_save_and_report, budgets.BUDGET_SAVE_AND_REPORT_SQL)]:
         assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
+
+
+EDIT = st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=12)),
+                 st.one_of(st.none(), st.integers(min_value=0, max_value=120).map(
+                     lambda d: date(2026, 9, 15) + timedelta(d))),
+                 st.sampled_from(["income", "expense", None]), AMOUNTS, st.sampled_from(["note", "", None]))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(min_value=1, max_value=12)), DATES.map(
+           lambda d: None if d is None else d + timedelta(days=600))), max_size=25),
+       edits=st.lists(EDIT, max_size=20))
+def test_edit_sessions_match_sql(spark, rows, edits):
+    schema = ("id long, date date, account string, category string, type string, amount decimal(18,2), "
+              "note string")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    entries = [(i, 1, 2, Decimal("1.00"), "expense", d, None, T0) for i, d in rows]
+    write_ledger(spark, folder, accounts=ACCOUNTS, categories=CATEGORIES, entries=entries, budgets=BUDGETS)
+    spark.createDataFrame([(i, d, "Main", "Rent", t, a, n) for i, d, t, a, n in edits], schema) \
+        .write.parquet(f"{folder}/register_edits.parquet")
+    con = duck(folder)
+    for job, sql in [(register.edit_deleted_ids, register.EDIT_DELETED_IDS_SQL),
+                     (register.edit_retained_rows, register.EDIT_RETAINED_ROWS_SQL),
+                     (register.apply_register_edits, register.APPLY_REGISTER_EDITS_SQL),
+                     (register.register_edit_save, register.REGISTER_EDIT_SAVE_SQL)]:
+        assert canon(job(spark, folder).collect()) == canon(con.sql(sql).fetchall()), job.__name__
