@@ -8,7 +8,8 @@ reject, create unknown accounts and categories, number entries) against the
 ledger as it stood before that batch: the base ledger plus the rows earlier
 batches appended.  Its outputs go to ``<out>/<part>/batch=<id>`` with
 overwrite, and earlier state is read with ``batch < id``, so a rerun batch
-recomputes and replaces exactly its own rows.  The largest ids each batch
+recomputes and replaces exactly its own rows.  A file lacking a required
+column is listed under ``refused`` and its lines are skipped.  The largest ids each batch
 leaves are kept in a one-row table per batch, so numbering never rescans
 the entries.
 """
@@ -96,7 +97,11 @@ def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFr
         categories_ids = largest.select(F.col("categories").alias("id"))
         entries = largest.select(F.col("entries").alias("id"))
         staged_path = f"{out}/staged/batch={batch_id}"
-        normalize_lines(statement_rows(batch)).write.mode("overwrite").parquet(staged_path)
+        refused: list = []
+        rows = statement_rows(batch, refused)
+        # Files lacking a required column are set aside, not allowed to stop the stream.
+        refused[0].write.mode("overwrite").parquet(f"{out}/refused/batch={batch_id}")
+        normalize_lines(rows).write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         staged.where(F.col("rejected")).select("file", "line").write.mode("overwrite").parquet(
             f"{out}/rejects/batch={batch_id}")

@@ -58,11 +58,16 @@ def test_statement_folder_imports_each_file_once(spark, out_dir):
     folder_import.start_folder_import(spark, incoming, ledger, out, ckpt, now).awaitTermination()
     _statement(incoming, "b.csv", b)
     _statement(incoming, "b_copy.csv", b)
+    os.makedirs(f"{incoming}/file=bad.csv")
+    with open(f"{incoming}/file=bad.csv/part.csv", "w") as f:
+        f.write("date,account,category,type\n2025-08-01,Main,Food,expense\n")
     folder_import.start_folder_import(spark, incoming, ledger, out, ckpt, now).awaitTermination()
     folder_import.start_folder_import(spark, incoming, ledger, out, ckpt, now).awaitTermination()
     loaded = folder_import.loaded_lines(spark, out).orderBy("file", "line").collect()
     assert [(r.file, r.line, r.account, r.amount) for r in loaded] == [
         ("a.csv", 1, "Checking", D("10.00")), ("b.csv", 1, "Cash", D("5.00")), ("b_copy.csv", 1, "Cash", D("5.00"))]
+    refused = [r.file for r in spark.read.parquet(f"{out}/refused").collect()]
+    assert refused == ["bad.csv"]
     rejects = spark.read.parquet(f"{out}/rejects").select("file", "line").collect()
     assert [(r.file, r.line) for r in rejects] == [("a.csv", 2)]
     new_accounts = spark.read.parquet(f"{out}/accounts").collect()
