@@ -12,6 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows whose join key is null can match nothing, yet a shuffled join would
+# send them all to one partition.  They are spread over this many stand-in
+# keys instead.
+NULL_KEY_SPREAD = 4096
+
+
+def null_spread_condition(facts: DataFrame, key: str, dim_key: Column) -> Column:
+    """Left-join condition ``facts[key] == dim_key`` that keeps null keys from piling up.
+
+    The shuffle key is the fact key, or for a null key one of
+    ``NULL_KEY_SPREAD`` negative stand-ins chosen by hashing the row; the
+    extra non-null test keeps those rows from matching any dimension row.
+    """
+    spread = F.coalesce(facts[key], F.lit(-1) - F.pmod(F.xxhash64(*[facts[c] for c in facts.columns]),
+                                                       F.lit(NULL_KEY_SPREAD)))
+    return (spread == dim_key) & facts[key].isNotNull()
+
+
 def category_names(categories: DataFrame) -> DataFrame:
     return categories.select(F.col("id").alias("_cid"), F.col("name").alias("category"))
 
@@ -23,7 +41,7 @@ def account_names(accounts: DataFrame) -> DataFrame:
 def join_category_names(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """Every entry with the name of its category; orphans and null ids get null."""
     names = category_names(categories)
-    return (entries.join(names, entries["category_id"] == names["_cid"], "left")
+    return (entries.join(names, null_spread_condition(entries, "category_id", names["_cid"]), "left")
             .drop("_cid"))
 
 
@@ -31,8 +49,8 @@ def join_register_names(entries: DataFrame, accounts: DataFrame, categories: Dat
     """Every entry with its account and category names, keeping the entry id."""
     acc = account_names(accounts)
     cat = category_names(categories)
-    return (entries.join(acc, entries["account_id"] == acc["_aid"], "left")
-            .join(cat, F.col("category_id") == cat["_cid"], "left")
+    with_accounts = entries.join(acc, null_spread_condition(entries, "account_id", acc["_aid"]), "left")
+    return (with_accounts.join(cat, null_spread_condition(with_accounts, "category_id", cat["_cid"]), "left")
             .select("id", "account_id", "category_id", "amount", "type", "date", "note",
                     "account", "category"))
 

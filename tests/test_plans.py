@@ -48,3 +48,21 @@ def test_breakdown_sums_before_joining(spark, folder):
 def test_cashflow_scans_entries_once(spark, folder):
     plan = plan_of(reports.monthly_cashflow(spark, folder))
     assert plan.count("ledger_entries.parquet") == 1
+
+
+def test_null_keys_are_spread_in_shuffled_joins(spark, folder):
+    """With broadcasts off, null account ids must not all land in one partition, and rows stay right."""
+    from tests.sql_check import canon, duck
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        df = register.join_register_names(spark, folder)
+        plan = plan_of(df)
+        assert "SortMergeJoin" in plan and "xxhash64" in plan
+        got = df.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert canon(got) == canon(duck(folder).sql(register.JOIN_REGISTER_NAMES_SQL).fetchall())
