@@ -41,6 +41,21 @@ JOBS = [
     (budgets.budget_vs_actual, budgets.BUDGET_VS_ACTUAL_SQL),
     (budgets.budget_vs_actual_all_periods, budgets.BUDGET_VS_ACTUAL_ALL_PERIODS_SQL),
     (register.transaction_register, register.TRANSACTION_REGISTER_SQL),
+    (reports.income_by_category, reports.INCOME_BY_CATEGORY_SQL),
+    (reports.top_expense_categories, reports.TOP_EXPENSE_CATEGORIES_SQL),
+    (reports.account_flows, reports.ACCOUNT_FLOWS_SQL),
+    (reports.accounts_summary, reports.ACCOUNTS_SUMMARY_SQL),
+    (reports.category_trend, reports.CATEGORY_TREND_SQL),
+    (reports.reports_overview, reports.REPORTS_OVERVIEW_SQL),
+    (budgets.monthly_spend, budgets.MONTHLY_SPEND_SQL),
+    (budgets.budget_statement, budgets.BUDGET_STATEMENT_SQL),
+    (budgets.budget_progress, budgets.BUDGET_PROGRESS_SQL),
+    (budgets.budget_overspend, budgets.BUDGET_OVERSPEND_SQL),
+    (register.register_totals, register.REGISTER_TOTALS_SQL),
+    (register.register_normalize, register.REGISTER_NORMALIZE_SQL),
+    (register.join_register_names, register.JOIN_REGISTER_NAMES_SQL),
+    (register.categories_in_use, register.CATEGORIES_IN_USE_SQL),
+    (reports.current_savings, reports.CURRENT_SAVINGS_SQL),
 ]
 
 
