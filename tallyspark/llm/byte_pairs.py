@@ -3,14 +3,15 @@
 The split pattern cuts a text into pieces, and each piece is encoded on its
 own, so equal pieces get equal ids wherever they stand.  The job therefore
 
-1. collects the distinct pieces of all texts in one shuffle, with counts,
-2. encodes each of them once,
+1. brings equal pieces of all texts together in a shuffle,
+2. encodes each distinct piece once,
 3. joins the ids back to the pieces' positions, and
 4. puts every text's ids together by position.
 
 The most frequent pieces, at most COMMON_PIECES of them, make up most of any
-text; their ids are broadcast and joined while the texts are read.  Each other
-piece travels through a shuffle with its text's key and its position.
+text.  They are counted and encoded first, and their ids are broadcast and
+joined while the texts are read.  Each other piece travels through the shuffle
+with its text's key and its position.
 
 A null text is encoded as an empty one.
 """
@@ -35,8 +36,11 @@ from tallyspark.llm.words import HashIndex, Texts, cut, slices, span_hashes
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COMMON_PIECES = 1 << 19
+#: Only pieces found so often in one batch of texts are counted as candidates for the broadcast.
+COMMON_IN_BATCH = 4
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_HOLE = np.uint32(0xFFFFFFFF)
+#: Between the steps, ids take two bytes each where the vocabulary allows; the largest value marks a piece still to come.
+_WIDE = 0xFFFF
 
 
 @lru_cache(maxsize=1)
@@ -114,9 +118,12 @@ class Tokenizer:
     def encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
+    def id_type(self) -> np.dtype:
+        return np.dtype("<u2" if max(self.ranks.values(), default=0) < _WIDE else "<u4")
 
-def _distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pieces of each batch, with counts."""
+
+def _frequent_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pieces of each batch that occur often enough in it, with counts."""
     for batch in batches:
         found = []
         for texts in slices(batch["text"]):
@@ -126,23 +133,25 @@ def _distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if found:
             hashes, first, place = np.unique(np.concatenate([f[0] for f in found]), return_index=True, return_inverse=True)
             n = np.bincount(place, np.concatenate([f[1] for f in found])).astype(np.int64)
-            pieces = pa.chunked_array([f[2] for f in found]).take(pa.array(first)).combine_chunks()
-            yield pa.RecordBatch.from_arrays([pieces, pa.array(n)], ["piece", "n"])
+            often = n >= COMMON_IN_BATCH
+            pieces = pa.chunked_array([f[2] for f in found]).take(pa.array(first[often])).combine_chunks()
+            yield pa.RecordBatch.from_arrays([pieces, pa.array(n[often])], ["piece", "n"])
 
 
-def _encode_pieces(tokenizer):
+def _encode_pieces(tokenizer, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tokenizer.value.encoding()
+        encoding, kind = tokenizer.value.encoding(), tokenizer.value.id_type()
         for batch in batches:
-            ids = [np.array(encoding.encode_ordinary(p.decode()), "<u4").tobytes() for p in batch["piece"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["piece"], batch["n"], pa.array(ids, pa.binary())], ["piece", "n", "ids"])
+            pieces = batch["piece"].dictionary_encode()
+            ids = pa.array([np.array(encoding.encode_ordinary(p.decode()), kind).tobytes() for p in pieces.dictionary.to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), ids.take(pieces.indices)], [*kept, "ids"])
     return run
 
 
 class _CommonPieces:
     """Ids of the broadcast pieces, by the pieces' hash."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, kind: np.dtype):
         pieces = rows["piece"].combine_chunks().cast(pa.large_binary())
         pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
         text = next(slices(pieces, 1 << 62), Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
@@ -150,9 +159,9 @@ class _CommonPieces:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         ids = [rows["ids"][int(i)].as_py() for i in order]
-        self.length = np.array([len(i) // 4 for i in ids] + [1], np.int32)
+        self.length = np.array([len(i) // kind.itemsize for i in ids] + [1], np.int32)
         self.offset = np.concatenate([[0], np.cumsum(self.length)[:-1]])
-        self.ids = np.append(np.frombuffer(b"".join(ids), "<u4"), _HOLE)
+        self.ids = np.append(np.frombuffer(b"".join(ids), kind), np.iinfo(kind).max).astype(kind)
 
     def index(self) -> HashIndex:
         return HashIndex(self.hashes)
@@ -177,7 +186,7 @@ def _find_rare(common):
 def _place_common(common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's ids, with a hole for each piece that is not common."""
-        table = common.value
+        table, codec = common.value, pa.Codec("zstd")
         index = table.index()
         for batch in batches:
             ids = []
@@ -187,32 +196,33 @@ def _place_common(common):
                 length = table.length[found]
                 ends = np.concatenate([[0], np.cumsum(length)])
                 flat = table.ids[np.arange(ends[-1]) + np.repeat(table.offset[found] - ends[:-1], length)]
-                ids += [flat[ends[a]:ends[b]].tobytes() for a, b in zip(rows[:-1], rows[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row_key"], pa.array(ids, pa.binary())], ["doc_id", "row_key", "ids"])
+                ids += [flat[ends[a]:ends[b]] for a, b in zip(rows[:-1], rows[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["row_key"], pa.array([len(i) for i in ids], pa.int64()),
+                 pa.array([codec.compress(i, asbytes=True) for i in ids], pa.binary())], ["doc_id", "row_key", "n_ids", "ids"])
     return run
 
 
-def _fill_holes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the joined ids of the rarer pieces into the holes, in the order of their positions."""
-    for batch in batches:
-        done = []
-        for ids, rare in zip(batch["ids"].to_pylist(), batch["rare"]):
-            ids = np.frombuffer(ids, "<u4")
-            holes = np.flatnonzero(ids == _HOLE)
-            if len(holes):
-                parts = rare.values.field("ids").to_pylist()
-                length = np.ones(len(ids), np.int64)
-                length[holes] = [len(p) // 4 for p in parts]
-                ends = np.cumsum(length)
-                full = np.repeat(ids, length)
-                full[np.repeat(length, length) > 1] = 0
-                at = np.arange(len(holes)).repeat(length[holes])
-                begin = (ends - length)[holes]
-                inner = np.arange(len(at)) - np.concatenate([[0], np.cumsum(length[holes])[:-1]])[at]
-                full[begin[at] + inner] = np.frombuffer(b"".join(parts), "<u4")
-                ids = full
-            done.append(ids.tobytes())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(done, pa.binary())], ["doc_id", "ids"])
+def _fill_holes(kind: np.dtype):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the joined ids of the rarer pieces into the holes, in the order of their positions."""
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            done = []
+            for size, packed, rare in zip(batch["n_ids"].to_pylist(), batch["ids"].to_pylist(), batch["rare"]):
+                ids = np.frombuffer(codec.decompress(packed, size * kind.itemsize), kind)
+                holes = np.flatnonzero(ids == np.iinfo(kind).max)
+                if len(holes):
+                    parts = rare.values.field("ids").to_pylist()
+                    length = np.ones(len(ids), np.int64)
+                    length[holes] = [len(p) // kind.itemsize for p in parts]
+                    hole = np.zeros(len(ids), bool)
+                    hole[holes] = True
+                    ids = np.repeat(ids, length)
+                    ids[np.repeat(hole, length)] = np.frombuffer(b"".join(parts), kind)
+                done.append(ids.astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(done, pa.binary())], ["doc_id", "ids"])
+    return run
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -220,17 +230,21 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     Repeated rows are each encoded; a missing doc_id stays null.  Other columns are not used.
     """
-    context = docs.sparkSession.sparkContext
+    context, kind = docs.sparkSession.sparkContext, tokenizer.id_type()
+    shared = context.broadcast(tokenizer)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    pieces = (texts.select("text").mapInArrow(_distinct_pieces, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-              .mapInArrow(_encode_pieces(context.broadcast(tokenizer)), "piece binary, n long, ids binary").checkpoint())
-    floor = frequency_floor(pieces, "n", COMMON_PIECES)
-    common = context.broadcast(_CommonPieces(pieces.where(F.col("n") >= floor).select("piece", "ids").toArrow()))
+    counts = (texts.select("text").mapInArrow(_frequent_pieces, "piece binary, n long")
+              .groupBy("piece").agg(F.sum("n").alias("n")).checkpoint())
+    frequent = (counts.where(F.col("n") >= frequency_floor(counts, "n", COMMON_PIECES))
+                .mapInArrow(_encode_pieces(shared, ["piece"]), "piece binary, ids binary").toArrow())
+    common = context.broadcast(_CommonPieces(frequent, kind))
     rare = (texts.select("row_key", "text").mapInArrow(_find_rare(common), "row_key long, position long, piece binary")
-            .join(pieces.where(F.col("n") < floor).select("piece", "ids"), "piece").groupBy("row_key")
-            .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("rare")))
-    placed = texts.mapInArrow(_place_common(common), "doc_id long, row_key long, ids binary")
-    return placed.join(rare, "row_key", "left").select("doc_id", "ids", "rare").mapInArrow(_fill_holes, "doc_id long, ids binary")
+            .repartition("piece").sortWithinPartitions("piece")
+            .mapInArrow(_encode_pieces(shared, ["row_key", "position"]), "row_key long, position long, ids binary")
+            .groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("rare")))
+    placed = texts.mapInArrow(_place_common(common), "doc_id long, row_key long, n_ids long, ids binary")
+    return (placed.join(rare, "row_key", "left").select("doc_id", "n_ids", "ids", "rare")
+            .mapInArrow(_fill_holes(kind), "doc_id long, ids binary"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -40,6 +40,7 @@ def test_pieces_equal_the_patterns_matches():
 @pytest.mark.parametrize("common", [0, 20, 1 << 19])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, monkeypatch, common):
     monkeypatch.setattr(byte_pairs, "COMMON_PIECES", common)
+    monkeypatch.setattr(byte_pairs, "COMMON_IN_BATCH", 2)
     rows = list(enumerate(_texts(6, 300)))
     rows += [rows[20], rows[20], (None, rows[21][1])]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, ids string").repartition(4)
