@@ -7,7 +7,6 @@ def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = quality.score_documents(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
     good = found["quality"] == 1
-    print(found.groupby("quality")["predicted"].agg(["mean", "size"]))
     assert found["predicted"][good].mean() > 0.98
     assert found["predicted"][~good].mean() < 0.1
 
