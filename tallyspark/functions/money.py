@@ -28,13 +28,6 @@ def flow(type_value: str, amount: str = "amount", type_col: str = "type") -> Col
     return total(F.when(F.col(type_col) == F.lit(type_value), F.col(amount)))
 
 
-def signed_amount(amount: str = "amount", type_col: str = "type") -> Column:
-    """The amount as a balance change: + for income, - for expense, else null."""
-    t = F.col(type_col)
-    return (F.when(t == F.lit(INCOME), F.col(amount))
-            .when(t == F.lit(EXPENSE), -F.col(amount)))
-
-
 def money_text(c: Column) -> Column:
     """Money as display text: ``$1,234.50``, ``$-5.00``."""
     return F.concat(F.lit("$"), F.format_number(F.coalesce(c, F.lit(0)).cast(MONEY), 2))

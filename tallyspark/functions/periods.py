@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A budget period as stored: four-digit year, dash, two-digit month 01-12.
-PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+PERIOD_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
 def month_bounds(year: int, month: int) -> tuple[date, date]:

@@ -231,7 +231,7 @@ def accounts_report(balances: DataFrame) -> DataFrame:
     accounts_rows = ranked.select("id", "name", "type", "starting_balance", "income_in", "expense_out",
                                   "current_balance", F.col("rank").cast("int").alias("rank"),
                                   F.lit(None).cast("bigint").alias("accounts"))
-    totals = balances.agg(
+    totals = ranked.agg(  # the ranked rows are checkpointed, so the entries are read once
         F.count(F.lit(1)).alias("accounts"),
         total("starting_balance").alias("starting_balance"), total("income_in").alias("income_in"),
         total("expense_out").alias("expense_out"), total("current_balance").alias("current_balance"))

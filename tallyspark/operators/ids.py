@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def consecutive_ids(df: DataFrame, order: list[Column | str], existing: DataFrame | None,
                     name: str = "id", existing_col: str = "id", buckets: int | None = None,
                     group: str | None = None) -> DataFrame:
@@ -31,13 +27,13 @@ def consecutive_ids(df: DataFrame, order: list[Column | str], existing: DataFram
     value of that column is numbered on its own, after the largest id of the
     ``existing`` rows with the same ``group`` value, all in one pass.  Ties in
     the order get distinct, consecutive numbers.  The result does not depend
-    on how the input is split or stored.
+    on how the input is split or stored.  Unless ``buckets`` fixes the number of
+    partitions, adaptive execution sizes them by the rows to number.
     """
-    n = buckets or _buckets(df)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = ([F.col(group)] if group else []) + order_cols
     grp = F.col(group) if group else F.lit(0)
-    staged = (df.repartitionByRange(n, *keys)
+    staged = ((df.repartitionByRange(buckets, *keys) if buckets else df.repartitionByRange(*keys))
               .sortWithinPartitions(*keys)
               .withColumn("_grp", grp)
               .withColumn("_bucket", F.spark_partition_id())
@@ -60,8 +56,3 @@ def consecutive_ids(df: DataFrame, order: list[Column | str], existing: DataFram
     return (staged.join(F.broadcast(offsets), ["_grp", "_bucket"])
             .withColumn(name, (F.col("_offset") + position).cast("bigint"))
             .drop("_grp", "_bucket", "_rowid", "_offset", "_first"))
-
-
-def max_id(df: DataFrame, col: str = "id") -> DataFrame:
-    """One row, one column ``m``: the largest non-null id, 0 when there is none."""
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("bigint").alias("m"))

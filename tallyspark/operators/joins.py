@@ -8,7 +8,7 @@ with adaptive execution splitting a hot account's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,7 @@ def join_register_names(entries: DataFrame, accounts: DataFrame, categories: Dat
     """Every entry with its account and category names, keeping the entry id."""
     acc = account_names(accounts)
     cat = category_names(categories)
+    entries = entries.select("id", "account_id", "category_id", "amount", "type", "date", "note")
     with_accounts = entries.join(acc, null_spread_condition(entries, "account_id", acc["_aid"]), "left")
     return (with_accounts.join(cat, null_spread_condition(with_accounts, "category_id", cat["_cid"]), "left")
             .select("id", "account_id", "category_id", "amount", "type", "date", "note",
