@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.graph import components
+from tallyspark.llm.stored import stored
 from tallyspark.llm.words import shingles, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -170,10 +171,10 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     or null if the group has none.  Other columns of ``docs`` are not used.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    about = texts.mapInArrow(
-        _describe, "doc_id long, row_key long, n_shingles long, set_id long, sampled array<long>").checkpoint()
-    sets = about.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("smallest"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles")).checkpoint()
+    about = stored(texts.mapInArrow(
+        _describe, "doc_id long, row_key long, n_shingles long, set_id long, sampled array<long>"), "shingle-samples")
+    sets = stored(about.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("smallest"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
     clusters = _clusters(_shared_shingles(texts, about, sets))
     links = _links(clusters)
     joined = components(links.select(F.col("set_id").alias("a"), F.col("joined").alias("b")))
@@ -195,8 +196,8 @@ def _shared_shingles(texts: DataFrame, about: DataFrame, sets: DataFrame) -> Dat
               .groupBy("set_id").agg(F.count("*").alias("n_lonely")))
     maybe = (sets.join(lonely, "set_id", "left")
              .where(100 * F.coalesce("n_lonely", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")).select("row_key"))
-    rows = (texts.join(maybe, "row_key", "left_semi").select("text")
-            .mapInArrow(_list_shingles, "set_id long, shingle long, n_shingles long").checkpoint())
+    rows = stored((texts.join(maybe, "row_key", "left_semi").select("text")
+            .mapInArrow(_list_shingles, "set_id long, shingle long, n_shingles long")), "shingles")
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1").checkpoint()
     return (rows.join(counts, "shingle").groupBy("set_id", "n_shingles")
             .agg(F.sort_array(F.collect_set(F.struct("n_sets", "shingle"))).alias("ordered"))
