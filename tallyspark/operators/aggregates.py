@@ -208,6 +208,23 @@ def account_balances(accounts: DataFrame, entries: DataFrame) -> DataFrame:
                         as_money(F.col("starting_balance") + F.col("income_in") - F.col("expense_out"))))
 
 
+def account_statements(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account and month with income or expense entries: opening balance, both sums and closing balance.
+
+    The running balance is a window over one row per account and month, so an
+    account with very many entries costs its window no more than its months.
+    """
+    months = (entries.where(F.col("type").isin(INCOME, EXPENSE) & F.col("date").isNotNull() & F.col("account_id").isNotNull())
+              .groupBy("account_id", period_of(F.col("date")).alias("period"))
+              .agg(flow(INCOME).alias("income"), flow(EXPENSE).alias("expenses")))
+    so_far = F.sum(F.col("income") - F.col("expenses")).over(Window.partitionBy("id").orderBy("period"))
+    closing = F.coalesce("starting_balance", F.lit(0).cast(MONEY)) + so_far
+    return (accounts.select("id", "name", "starting_balance").join(months, F.col("id") == F.col("account_id"))
+            .withColumn("closing_balance", as_money(closing))
+            .select("id", "name", "period", as_money(F.col("closing_balance") - F.col("income") + F.col("expenses")).alias("opening_balance"),
+                    "income", "expenses", "closing_balance"))
+
+
 def accounts_summary(balances: DataFrame) -> DataFrame:
     """One row (none without accounts): count, starting total and current total."""
     return (balances.agg(F.count(F.lit(1)).alias("accounts"),

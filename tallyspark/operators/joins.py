@@ -57,9 +57,14 @@ def join_register_names(entries: DataFrame, accounts: DataFrame, categories: Dat
 
 
 def lowest_id_by_name(dim: DataFrame, name_col: str = "name") -> DataFrame:
-    """(name, id): the lowest id of each exact name, so repeated names resolve once."""
+    """(name, id): the lowest id of each exact name, so repeated names resolve once.
+
+    The result is checkpointed: Spark splits a hot name's rows in a join with
+    stored rows, but not in one whose other side was grouped just before.
+    """
     return (dim.where(F.col(name_col).isNotNull())
-            .groupBy(F.col(name_col).alias("_name")).agg(F.min("id").alias("_id")))
+            .groupBy(F.col(name_col).alias("_name")).agg(F.min("id").alias("_id"))
+            .checkpoint())
 
 
 def resolve_names(rows: DataFrame, accounts: DataFrame, categories: DataFrame,

@@ -52,6 +52,28 @@ def _lowest_seq_wins(df: DataFrame, key: Column | str, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.col("_wk").isNotNull() | k.isNull()).drop("_wk", "_wseq")
 
 
+def _winners(claims: DataFrame) -> DataFrame:
+    """The requests that win when (seq, key) claims are granted in seq order.
+
+    A request wins unless an earlier winner holds one of its keys; a request
+    that loses holds nothing.  Each pass settles every request that comes
+    first for all its keys, and those that it shuts out, so the passes are as
+    many as the longest chain of requests that wait for each other.
+    """
+    won = claims.select("seq").limit(0)
+    claims = _settled(claims)
+    while not claims.isEmpty():
+        first = claims.groupBy("key").agg(F.min("seq").alias("first"))
+        clear = (claims.join(first, "key").groupBy("seq").agg(F.bool_and(F.col("seq") == F.col("first")).alias("clear"))
+                 .where("clear").select("seq"))
+        clear = _settled(clear)
+        taken = claims.join(clear, "seq", "left_semi").select("key").distinct()
+        decided = claims.join(taken, "key", "left_semi").select("seq").distinct()
+        claims = _settled(claims.join(decided, "seq", "left_anti"))
+        won = won.unionByName(clear)
+    return won
+
+
 # --- entries -----------------------------------------------------------------
 
 def validate_transactions(requests: DataFrame, accounts: DataFrame, categories: DataFrame,
@@ -63,7 +85,7 @@ def validate_transactions(requests: DataFrame, accounts: DataFrame, categories:
     exists exactly, ``unknown-category`` unless a category of the request's
     type has that exact name, else ``ok``.
     """
-    acc = accounts.where(F.col("name").isNotNull()).select(F.col("name").alias("_an")).distinct()
+    acc = lowest_id_by_name(accounts).select(F.col("_name").alias("_an"))
     cat = (categories.where(F.col("name").isNotNull() & F.col("kind").isNotNull())
            .select(F.col("name").alias("_cn"), F.col("kind").alias("_ck")).distinct())
     r = (requests.join(acc, requests["account"] == acc["_an"], "left")
@@ -96,12 +118,15 @@ def _adds(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("action") == "add").withColumn("_name", stripped_or_null(F.col("name")))
 
 
-def add_status(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per add request: ``blank``, ``exists`` (stored or by a lower-seq add) or ``added``."""
+def add_status(requests: DataFrame, stored: DataFrame, alone: bool = False) -> DataFrame:
+    """Per add request: ``blank``, ``exists`` (stored or by a lower-seq add) or ``added``.
+
+    With ``alone``, here and below, each request is judged as if it were the only one.
+    """
     stored_names = stored.where(F.col("name").isNotNull()).select(F.col("name").alias("_sn")).distinct()
     adds = _adds(requests)
     adds = _settled(adds.join(stored_names, adds["_name"] == stored_names["_sn"], "left"))
-    marked = _lowest_seq_wins(adds, "_name", "_first")
+    marked = adds.withColumn("_first", F.lit(True)) if alone else _lowest_seq_wins(adds, "_name", "_first")
     status = (F.when(F.col("_name").isNull(), F.lit("blank"))
               .when(F.col("_sn").isNotNull() | ~F.col("_first"), F.lit("exists"))
               .otherwise(F.lit("added")))
@@ -191,14 +216,14 @@ def account_request_outcomes(accounts: DataFrame, requests: DataFrame, now: date
 
 # --- categories --------------------------------------------------------------
 
-def rename_status(requests: DataFrame, categories: DataFrame) -> DataFrame:
+def rename_status(requests: DataFrame, categories: DataFrame, alone: bool = False) -> DataFrame:
     """Per rename request: ``blank``, ``taken``, ``not-found``, ``conflict`` or ``renamed``."""
     ren = _targets(requests.where(F.col("action") == "rename"), categories)
     ren = ren.withColumn("_new", stripped_or_null(F.col("new_name")))
     taken = categories.where(F.col("name").isNotNull()).select(F.col("name").alias("_taken")).distinct()
     ren = _settled(ren.join(taken, ren["_new"] == taken["_taken"], "left"))
     candidate = (F.col("name").isNotNull() & F.col("_new").isNotNull() & F.col("_taken").isNull()
-                 & F.col("_target").isNotNull())
+                 & F.col("_target").isNotNull() & F.lit(not alone))
     ren = _lowest_seq_wins(ren, F.when(candidate, F.col("_target")), "_first_target")
     ren = _lowest_seq_wins(ren, F.when(candidate, F.col("_new")), "_first_name")
     status = (F.when(F.col("name").isNull() | F.col("_new").isNull(), F.lit("blank"))
@@ -215,14 +240,14 @@ def apply_renames(categories: DataFrame, renames: DataFrame) -> DataFrame:
             .select("id", F.coalesce(F.col("_nn"), F.col("name")).alias("name"), "kind", "is_default", "created_at"))
 
 
-def delete_status(requests: DataFrame, categories: DataFrame, entries: DataFrame) -> DataFrame:
+def delete_status(requests: DataFrame, categories: DataFrame, entries: DataFrame, alone: bool = False) -> DataFrame:
     """Per delete request: ``not-found``, ``default``, ``in-use``, ``conflict`` or ``deleted``."""
     dels = _targets(requests.where(F.col("action") == "delete"), categories)
     info = categories.select(F.col("id").alias("_tid"), F.coalesce("is_default", F.lit(0)).alias("_default"))
     used = categories_in_use(categories, entries).select(F.col("id").alias("_uid"))
     dels = _settled(dels.join(info, dels["_target"] == info["_tid"], "left")
                     .join(used, F.col("_target") == used["_uid"], "left"))
-    candidate = F.col("_target").isNotNull() & (F.col("_default") != 1) & F.col("_uid").isNull()
+    candidate = F.col("_target").isNotNull() & (F.col("_default") != 1) & F.col("_uid").isNull() & F.lit(not alone)
     dels = _lowest_seq_wins(dels, F.when(candidate, F.col("_target")), "_first")
     status = (F.when(F.col("_target").isNull(), F.lit("not-found"))
               .when(F.col("_default") == 1, F.lit("default"))
@@ -244,33 +269,40 @@ def category_request_outcomes(categories: DataFrame, entries: DataFrame, request
 
     Returns (seq, action, status, id) per request and the next categories
     table.  Adds are judged like ``add_categories`` and also refuse a kind
-    other than expense, income or savings (``bad-kind``); a name that an add
-    and a rename would both create goes to the lowest seq, and so does a row
-    that a rename and a delete both hit; the loser gets ``conflict``.  Every
+    other than expense, income or savings (``bad-kind``); a name that two
+    requests would create goes to the lowest seq, and so does a row that a
+    rename and a delete both hit.  The loser gets ``conflict``, or ``exists``
+    if both add the name.  A refused request takes nothing from later ones.  Every
     request is judged once and the judged batch is checkpointed, so the
     table lookups behind it (the entries scan of the in-use check among
     them) run once.
     """
     none_long, none_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
-    adds = add_status(requests, categories)
+    adds = add_status(requests, categories, alone=True)
     adds = adds.withColumn("status", F.when((F.col("status") == "added") & ~F.coalesce(
         F.col("kind").isin(*CATEGORY_KINDS), F.lit(False)), F.lit("bad-kind")).otherwise(F.col("status")))
     effects = (
         adds.select("seq", "action", "status", none_long.alias("_target"),
                     F.when(F.col("status") == "added", F.col("_name")).alias("_creates"),
                     "kind", "is_default", none_text.alias("_gone"))
-        .unionByName(rename_status(requests, categories).select(
+        .unionByName(rename_status(requests, categories, alone=True).select(
             "seq", "action", "status", F.when(F.col("status") == "renamed", F.col("_target")).alias("_target"),
             F.when(F.col("status") == "renamed", F.col("_new")).alias("_creates"),
             none_text.alias("kind"), F.lit(None).cast("int").alias("is_default"), none_text.alias("_gone")))
-        .unionByName(delete_status(requests, categories, entries).select(
+        .unionByName(delete_status(requests, categories, entries, alone=True).select(
             "seq", "action", "status", F.when(F.col("status") == "deleted", F.col("_target")).alias("_target"),
             none_text.alias("_creates"), none_text.alias("kind"), F.lit(None).cast("int").alias("is_default"),
             F.when(F.col("status") == "deleted", F.col("name")).alias("_gone"))))
-    effects = _lowest_seq_wins(_lowest_seq_wins(effects, "_target", "_ft"), "_creates", "_fc")
+    effects = _settled(effects)
+    claims = (effects.select("seq", F.concat(F.lit("row "), F.col("_target").cast("string")).alias("key"))
+              .unionByName(effects.select("seq", F.concat(F.lit("name "), F.col("_creates")).alias("key"))))
+    won = _winners(claims.where(F.col("key").isNotNull())).withColumn("_won", F.lit(True))
+    judged = effects.join(won, "seq", "left")
+    added_names = judged.where("_won AND action = 'add'").select(F.col("_creates").alias("_added")).distinct()
     applied = F.col("status").isin("added", "renamed", "deleted")
-    final = _settled(effects.withColumn(
-        "status", F.when(applied & ~(F.col("_ft") & F.col("_fc")), F.lit("conflict")).otherwise(F.col("status"))))
+    final = _settled(judged.join(added_names, F.col("_creates") == F.col("_added"), "left").withColumn(
+        "status", F.when(~applied | F.col("_won"), F.col("status"))
+        .when((F.col("action") == "add") & F.col("_added").isNotNull(), F.lit("exists")).otherwise(F.lit("conflict"))))
     renamed = final.where((F.col("action") == "rename") & (F.col("status") == "renamed")).select(
         F.col("_target").alias("_tid"), F.col("_creates").alias("_nn"))
     gone = final.where((F.col("action") == "delete") & (F.col("status") == "deleted")).select("_gone").distinct()

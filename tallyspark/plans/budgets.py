@@ -10,7 +10,7 @@ from tallyspark.operators import aggregates as agg
 from tallyspark.operators import budgets as bud
 from tallyspark.operators import filters
 from tallyspark.session import new_output_dir
-from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_parquet
+from tallyspark.sources.ledger import read_input, read_ledger, write_next
 
 REPORT_YEAR, REPORT_MONTH = 2025, 11
 SAVE_YEAR, SAVE_MONTH = 2026, 12
@@ -64,7 +64,7 @@ def upsert_budgets(spark: SparkSession, folder: str, out_dir: str | None = None)
     led = read_ledger(spark, folder)
     requests = read_input(spark, folder, "budget_requests")
     out = out_dir or new_output_dir(spark, "upsert-budgets")
-    return write_parquet(bud.upsert_budgets(led.budgets, requests), f"{out}/{TABLE_FILES['budgets']}")
+    return write_next(spark, out, folder, budgets=bud.upsert_budgets(led.budgets, requests)).budgets
 
 
 def budget_save_and_report(spark: SparkSession, folder: str, year: int = SAVE_YEAR, month: int = SAVE_MONTH,
@@ -81,7 +81,7 @@ def budget_save_and_report(spark: SparkSession, folder: str, year: int = SAVE_YE
     valid = (requests.join(expense_ids, "category_id", "left_semi")
              .where(F.col("amount").isNotNull() & (F.col("amount") >= 0)))
     out = out_dir or new_output_dir(spark, "budget-save")
-    saved = write_parquet(bud.upsert_budgets(led.budgets, valid), f"{out}/{TABLE_FILES['budgets']}")
+    saved = write_next(spark, out, folder, budgets=bud.upsert_budgets(led.budgets, valid)).budgets
     return bud.budget_vs_actual(led.categories, saved, led.transactions, year, month)
 
 

@@ -11,7 +11,7 @@ from tallyspark.operators import joins
 from tallyspark.operators import maintenance as mnt
 from tallyspark.operators.ids import consecutive_ids
 from tallyspark.session import new_output_dir
-from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_entries, write_parquet
+from tallyspark.sources.ledger import read_input, read_ledger, write_next, write_parquet
 
 # The clock of a batch: rows written by it carry this creation time.
 BATCH_TIME = datetime(2027, 1, 1, 0, 0, 0)
@@ -46,7 +46,7 @@ def append_transactions(spark: SparkSession, folder: str, now: datetime = BATCH_
     req = read_input(spark, folder, "entry_requests")
     rows = mnt.new_entries(req, led.transactions, led.accounts, led.categories, now)
     out = out_dir or new_output_dir(spark, "append-entries")
-    return write_entries(mnt.append_transactions(led.transactions, rows), f"{out}/{TABLE_FILES['transactions']}")
+    return write_next(spark, out, folder, transactions=mnt.append_transactions(led.transactions, rows)).transactions
 
 
 def quick_add_entries(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
@@ -63,7 +63,7 @@ def quick_add_entries(spark: SparkSession, folder: str, now: datetime = BATCH_TI
     rows = mnt.new_entries(accepted, led.transactions, led.accounts, led.categories, now)
     out = out_dir or new_output_dir(spark, "quick-add")
     written = write_parquet(rows, f"{out}/new_entries.parquet")
-    write_entries(mnt.append_transactions(led.transactions, written.drop("seq")), f"{out}/{TABLE_FILES['transactions']}")
+    write_next(spark, out, folder, transactions=mnt.append_transactions(led.transactions, written.drop("seq")))
     return (judged.select("seq", "status")
             .join(written.select("seq", "id"), "seq", "left"))
 

@@ -11,7 +11,7 @@ from tallyspark.operators import filters
 from tallyspark.operators import joins
 from tallyspark.operators import register as reg
 from tallyspark.session import new_output_dir
-from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_entries
+from tallyspark.sources.ledger import read_input, read_ledger, write_next
 
 RANGE_START, RANGE_END = date(2025, 1, 1), date(2025, 6, 30)
 VIEW_START, VIEW_END = date(2026, 10, 1), date(2026, 12, 31)
@@ -99,8 +99,7 @@ def apply_register_edits(spark: SparkSession, folder: str, start: date = VIEW_ST
     """Apply the edit session and write the next entries table; returns it."""
     led, view, edited = _edit_session(spark, folder, start, end)
     out = out_dir or new_output_dir(spark, "register-edits")
-    return write_entries(reg.apply_register_edits(led.transactions, view, edited),
-                         f"{out}/{TABLE_FILES['transactions']}")
+    return write_next(spark, out, folder, transactions=reg.apply_register_edits(led.transactions, view, edited)).transactions
 
 
 def register_edit_save(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END,
@@ -108,7 +107,7 @@ def register_edit_save(spark: SparkSession, folder: str, start: date = VIEW_STAR
     """Save an edit session: write the next entries table and report each view id's outcome."""
     led, view, edited = _edit_session(spark, folder, start, end)
     out = out_dir or new_output_dir(spark, "register-save")
-    write_entries(reg.apply_register_edits(led.transactions, view, edited), f"{out}/{TABLE_FILES['transactions']}")
+    write_next(spark, out, folder, transactions=reg.apply_register_edits(led.transactions, view, edited))
     return reg.edit_outcomes(view, edited)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import maintenance as mnt
 from tallyspark.session import new_output_dir
-from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_parquet
+from tallyspark.sources.ledger import TABLE_FILES, read_input, read_ledger, write_next
 
 BATCH_TIME = datetime(2027, 1, 1, 0, 0, 0)
 
@@ -19,7 +19,7 @@ def add_accounts(spark: SparkSession, folder: str, now: datetime = BATCH_TIME, o
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "account_requests")
     out = out_dir or new_output_dir(spark, "add-accounts")
-    return write_parquet(mnt.add_accounts(led.accounts, req, now), f"{out}/{TABLE_FILES['accounts']}")
+    return write_next(spark, out, folder, accounts=mnt.add_accounts(led.accounts, req, now)).accounts
 
 
 def add_categories(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
@@ -28,7 +28,7 @@ def add_categories(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "category_requests")
     out = out_dir or new_output_dir(spark, "add-categories")
-    return write_parquet(mnt.add_categories(led.categories, req, now), f"{out}/{TABLE_FILES['categories']}")
+    return write_next(spark, out, folder, categories=mnt.add_categories(led.categories, req, now)).categories
 
 
 def rename_categories(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def rename_categories(spark: SparkSession, folder: str, out_dir: str | None = No
     req = read_input(spark, folder, "category_requests")
     judged = mnt.rename_status(req, led.categories)
     out = out_dir or new_output_dir(spark, "rename-categories")
-    write_parquet(mnt.apply_renames(led.categories, judged), f"{out}/{TABLE_FILES['categories']}")
+    write_next(spark, out, folder, categories=mnt.apply_renames(led.categories, judged))
     return judged.select("seq", "status", F.when(F.col("status") == "renamed", F.col("_target")).alias("id"))
 
 
@@ -47,7 +47,7 @@ def update_accounts(spark: SparkSession, folder: str, out_dir: str | None = None
     req = read_input(spark, folder, "account_requests")
     judged = mnt.update_account_status(req, led.accounts)
     out = out_dir or new_output_dir(spark, "update-accounts")
-    write_parquet(mnt.apply_account_updates(led.accounts, judged), f"{out}/{TABLE_FILES['accounts']}")
+    write_next(spark, out, folder, accounts=mnt.apply_account_updates(led.accounts, judged))
     return judged.select("seq", "status", F.when(F.col("status") == "updated", F.col("_target")).alias("id"))
 
 
@@ -57,7 +57,7 @@ def delete_categories(spark: SparkSession, folder: str, out_dir: str | None = No
     req = read_input(spark, folder, "category_requests")
     judged = mnt.delete_status(req, led.categories, led.transactions)
     out = out_dir or new_output_dir(spark, "delete-categories")
-    write_parquet(mnt.apply_deletes(led.categories, judged), f"{out}/{TABLE_FILES['categories']}")
+    write_next(spark, out, folder, categories=mnt.apply_deletes(led.categories, judged))
     return judged.select("seq", "status")
 
 
@@ -68,7 +68,7 @@ def apply_account_requests(spark: SparkSession, folder: str, now: datetime = BAT
     req = read_input(spark, folder, "account_requests")
     outcomes, next_accounts = mnt.account_request_outcomes(led.accounts, req, now)
     out = out_dir or new_output_dir(spark, "account-requests")
-    write_parquet(next_accounts, f"{out}/{TABLE_FILES['accounts']}")
+    write_next(spark, out, folder, accounts=next_accounts)
     return outcomes
 
 
@@ -80,7 +80,7 @@ def apply_category_requests(spark: SparkSession, folder: str, now: datetime = BA
     req = read_input(spark, folder, "category_requests")
     outcomes, next_categories = mnt.category_request_outcomes(led.categories, led.transactions, req, now)
     out = out_dir or new_output_dir(spark, "category-requests")
-    write_parquet(next_categories, f"{out}/{TABLE_FILES['categories']}")
+    write_next(spark, out, folder, categories=next_categories)
     return outcomes
 
 
@@ -98,8 +98,8 @@ def seed_defaults(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
     seed = mnt.seed_rows(spark, led.categories.isEmpty(), led.accounts.isEmpty())
     accs, cats = mnt.seeded_tables(seed, now)
     out = out_dir or new_output_dir(spark, "seed")
-    write_parquet(led.accounts.unionByName(accs), f"{out}/{TABLE_FILES['accounts']}")
-    write_parquet(led.categories.unionByName(cats), f"{out}/{TABLE_FILES['categories']}")
+    write_next(spark, out, folder, accounts=led.accounts.unionByName(accs),
+               categories=led.categories.unionByName(cats))
     return seed
 
 
@@ -107,9 +107,10 @@ def truncate_tables(spark: SparkSession, folder: str, out_dir: str | None = None
     """Write all four tables empty with their columns; returns (table, rows, columns) read back."""
     led = read_ledger(spark, folder)
     out = out_dir or new_output_dir(spark, "truncate")
+    emptied = write_next(spark, out, folder, **{name: led.table(name).limit(0) for name in TABLE_FILES})
     parts = []
     for table in ("accounts", "categories", "transactions", "budgets"):
-        written = write_parquet(led.table(table).limit(0), f"{out}/{TABLE_FILES[table]}")
+        written = emptied.table(table)
         columns = ",".join(written.columns)
         parts.append(written.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table"), "rows", F.lit(columns).alias("columns")))

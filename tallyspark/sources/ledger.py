@@ -1,7 +1,14 @@
-"""The stored ledger: four Parquet tables in one folder."""
+"""The stored ledger: four Parquet tables in one folder.
+
+A job that changes tables writes them to a new folder, together with a list
+of where each of the four tables lies.  The tables it did not change stay
+where they are.  Every such folder is therefore a whole ledger, which the next
+job can read like the first one.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.schema import SCHEMAS, Ledger
@@ -13,25 +20,50 @@ TABLE_FILES = {
     "transactions": "ledger_entries.parquet",
     "budgets": "ledger_budgets.parquet",
 }
+# The list of table paths in a folder that a job wrote.
+TABLE_LIST = "ledger_tables.parquet"
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet table, or None where nothing is stored."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def _listed_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Table paths by name from a folder's list; empty where the folder has none."""
+    listed = read_if_present(spark, f"{folder}/{TABLE_LIST}", "name string, path string")
+    if listed is None:
+        return {}
+    return {r["name"]: r["path"] if "/" in r["path"] else f"{folder}/{r['path']}" for r in listed.collect()}
+
+
+def _read(spark: SparkSession, folder: str, table: str, listed: dict[str, str]) -> DataFrame:
+    path = listed.get(table, f"{folder}/{TABLE_FILES[table]}")
+    found = read_if_present(spark, path, SCHEMAS[table])
+    if found is None and listed:
+        raise FileNotFoundError(f"the ledger in {folder} needs {path}, which does not exist")
+    return spark.createDataFrame([], SCHEMAS[table]) if found is None else found
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One ledger table, read with its explicit schema (no inference).
 
-    A table whose file does not exist reads as zero rows with all its columns.
+    In a folder without a list of tables, one whose file does not exist reads
+    as zero rows with all its columns.  A listed table that is gone raises.
     """
-    path = f"{folder.rstrip('/')}/{TABLE_FILES[table]}"
-    reader = spark.read.schema(SCHEMAS[table])
-    try:
-        return reader.parquet(path)
-    except Exception as err:  # only a missing path means an empty table
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], SCHEMAS[table])
-        raise
+    folder = folder.rstrip("/")
+    return _read(spark, folder, table, _listed_paths(spark, folder))
 
 
 def read_ledger(spark: SparkSession, folder: str) -> Ledger:
-    return Ledger(**{name: read_table(spark, folder, name) for name in TABLE_FILES})
+    folder = folder.rstrip("/")
+    listed = _listed_paths(spark, folder)
+    return Ledger(**{name: _read(spark, folder, name, listed) for name in TABLE_FILES})
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,10 +71,25 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_ledger(ledger: Ledger, folder: str, tables: list[str] | None = None) -> None:
-    """Write ledger tables as Parquet under a new folder, one sub-folder each."""
-    for name in tables or list(TABLE_FILES):
-        ledger.table(name).write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/{TABLE_FILES[name]}")
+def write_next(spark: SparkSession, out: str, base: str, **changed: DataFrame) -> Ledger:
+    """Write the changed tables to the new folder ``out`` and return the whole ledger from there.
+
+    The other tables are those of the ledger in ``base``.  The list of tables
+    is written last, so a folder with a list is complete.
+    """
+    out, base = out.rstrip("/"), base.rstrip("/")
+    for name, table in changed.items():
+        (write_entries if name == "transactions" else write_parquet)(table, f"{out}/{TABLE_FILES[name]}")
+    listed = _listed_paths(spark, base)
+    paths = []
+    for name, file in TABLE_FILES.items():
+        path = file if name in changed else listed.get(name, f"{base}/{file}")
+        if name not in changed and not listed and read_if_present(spark, path, SCHEMAS[name]) is None:
+            write_parquet(spark.createDataFrame([], SCHEMAS[name]), f"{out}/{file}")
+            path = file
+        paths.append((name, path))
+    spark.createDataFrame(paths, "name string, path string").coalesce(1).write.parquet(f"{out}/{TABLE_LIST}")
+    return read_ledger(spark, out)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Import statement files as they land in a folder, each file exactly once.
 
-Files arrive Hive style, ``<incoming>/file=<name>/*.csv``.  The file source
+Files arrive Hive style, ``<incoming>/file=<name>/*.csv``.  The stream carries
+their paths only; each micro-batch reads its files with the batch reader, so
+files of any width keep all fields.  The file source
 records which files it has taken in its checkpoint, so a restart resumes
 without loading a file twice; a file sent again under a second name is a new
 file and loads again.  Each micro-batch runs the batch import (normalize,
@@ -26,33 +28,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.functions.periods import naive_timestamp
 from tallyspark.operators.ingest import import_lines, normalize_lines
-from tallyspark.schema import ACCOUNTS, CATEGORIES, TRANSACTIONS
-from tallyspark.sources.ledger import read_ledger
-from tallyspark.sources.statements import READ_OPTIONS, statement_rows
+from tallyspark.schema import ACCOUNTS, CATEGORIES, TRANSACTIONS, Ledger
+from tallyspark.sources.ledger import read_if_present, read_ledger
+from tallyspark.sources.statements import scan_statement_files
 
-# Statement files have at most this many columns; unused ones read as null.
-MAX_COLUMNS = 12
 PARTS = {"accounts": ACCOUNTS, "categories": CATEGORIES, "entries": TRANSACTIONS}
 
 
 def statement_stream(spark: SparkSession, incoming: str, files_per_batch: int | None = None) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)]
-                          + [T.StructField("file", T.StringType())])
-    reader = spark.readStream.schema(schema).options(**READ_OPTIONS)
+    """Paths of the files that land in ``incoming``; their contents are not read here."""
+    reader = spark.readStream.format("binaryFile").schema(
+        "path string, modificationTime timestamp, length long, content binary, file string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(incoming)
+    return reader.load(incoming).select("path")
 
 
 def _appended(spark: SparkSession, out: str, part: str, before: int) -> DataFrame:
     """Rows that batches before ``before`` appended to one ledger table."""
     schema = T.StructType(PARTS[part].fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/{part}").where(F.col("batch") < before).drop("batch")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], PARTS[part])
-        raise
+    rows = read_if_present(spark, f"{out}/{part}", schema)
+    return spark.createDataFrame([], PARTS[part]) if rows is None else rows.where(F.col("batch") < before).drop("batch")
 
 
 def _largest_ids(spark: SparkSession, base_folder: str, out: str, before: int) -> DataFrame:
@@ -63,13 +59,9 @@ def _largest_ids(spark: SparkSession, base_folder: str, out: str, before: int) -
     Later batches read these few rows instead of scanning the entries.
     """
     path = f"{out}/ids"
-    try:
-        known = spark.read.parquet(path).where(F.col("batch") < before)
-        if not known.isEmpty():
-            return known.agg(*[F.max(c).alias(c) for c in ("accounts", "categories", "entries")])
-    except Exception as err:
-        if not ("PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)):
-            raise
+    known = read_if_present(spark, path, "accounts long, categories long, entries long, batch long")
+    if known is not None and not known.where(F.col("batch") < before).isEmpty():
+        return known.where(F.col("batch") < before).agg(*[F.max(c).alias(c) for c in ("accounts", "categories", "entries")])
     base = read_ledger(spark, base_folder)
     largest = (base.accounts.select(F.col("id").alias("accounts"), F.lit(None).cast("bigint").alias("categories"),
                                     F.lit(None).cast("bigint").alias("entries"))
@@ -85,9 +77,12 @@ def _largest_ids(spark: SparkSession, base_folder: str, out: str, before: int) -
     return spark.read.parquet(f"{path}/batch=-1")
 
 
-def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFrame, int], None]:
+def _import_batch(incoming: str, base_folder: str, out: str, now: datetime) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        paths = [row["path"] for row in batch.collect()]  # the file source holds the same list on the driver
+        if not paths:
+            return
         base = read_ledger(spark, base_folder)
         accounts = base.accounts.unionByName(_appended(spark, out, "accounts", batch_id))
         categories = base.categories.unionByName(_appended(spark, out, "categories", batch_id))
@@ -98,7 +93,7 @@ def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFr
         entries = largest.select(F.col("entries").alias("id"))
         staged_path = f"{out}/staged/batch={batch_id}"
         refused: list = []
-        rows = statement_rows(batch, refused)
+        rows = scan_statement_files(spark, incoming, paths, refused)
         # Files lacking a required column are set aside, not allowed to stop the stream.
         refused[0].write.mode("overwrite").parquet(f"{out}/refused/batch={batch_id}")
         normalize_lines(rows).write.mode("overwrite").parquet(staged_path)
@@ -113,9 +108,7 @@ def _import_batch(base_folder: str, out: str, now: datetime) -> Callable[[DataFr
         loaded.select("id", "account_id", "category_id", "amount", "type", "date", "note",
                       naive_timestamp(now).alias("created_at")).write.mode("overwrite").parquet(
             f"{out}/entries/batch={batch_id}")
-        (staged.where(~F.col("rejected")).join(loaded.select("file", "line", "id"), ["file", "line"])
-         .select("file", "line", "id", "account", "category", "type", "amount", "date", "note")
-         .write.mode("overwrite").parquet(f"{out}/loaded/batch={batch_id}"))
+        result["named"].write.mode("overwrite").parquet(f"{out}/loaded/batch={batch_id}")
         after = (largest.unionByName(spark.read.parquet(f"{out}/accounts/batch={batch_id}").select(
                      F.col("id").alias("accounts"), F.lit(None).cast("bigint").alias("categories"),
                      F.lit(None).cast("bigint").alias("entries")))
@@ -136,11 +129,25 @@ def start_folder_import(spark: SparkSession, incoming: str, base_folder: str, ou
     """Start importing statement files from ``incoming`` into the ledger of ``base_folder``."""
     writer = (statement_stream(spark, incoming, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_import_batch(base_folder, out, now)))
+              .foreachBatch(_import_batch(incoming, base_folder, out, now)))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def imported_ledger(spark: SparkSession, base_folder: str, out: str) -> Ledger:
+    """The whole ledger after the stream's finished batches: the base tables and all that was imported.
+
+    A batch stores its largest ids last, so one that is still running counts nowhere.
+    """
+    base = read_ledger(spark, base_folder)
+    ids = read_if_present(spark, f"{out}/ids", "batch long")
+    before = 0 if ids is None else ids.agg(F.max("batch")).first()[0] + 1
+    return Ledger(accounts=base.accounts.unionByName(_appended(spark, out, "accounts", before)),
+                  categories=base.categories.unionByName(_appended(spark, out, "categories", before)),
+                  transactions=base.transactions.unionByName(_appended(spark, out, "entries", before)),
+                  budgets=base.budgets)
+
+
 def loaded_lines(spark: SparkSession, out: str) -> DataFrame:
     """Every line the stream has loaded so far, with its stripped names and typed fields."""
     return (spark.read.parquet(f"{out}/loaded")

@@ -13,9 +13,9 @@ from tallyspark.functions.periods import period_of
 from tallyspark.schema import MONEY, TRANSACTIONS
 
 
-def entry_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Entries arriving as Parquet files in a folder, oldest file first."""
-    reader = spark.readStream.schema(TRANSACTIONS)
+def entry_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str = "*") -> DataFrame:
+    """Entries arriving as Parquet files in a folder, oldest file first; ``pattern`` picks files by name."""
+    reader = spark.readStream.schema(TRANSACTIONS).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -53,18 +53,18 @@ def month_flow_updates(entries: DataFrame) -> DataFrame:
 
 
 def start_balances(spark: SparkSession, incoming: str, out: str, checkpoint: str, once: bool = True,
-                   files_per_batch: int | None = None) -> StreamingQuery:
+                   files_per_batch: int | None = None, pattern: str = "*") -> StreamingQuery:
     """Keep per-account flows current.  The state grows with the accounts, so
     each micro-batch writes only the accounts it changed (update mode)."""
-    return _run(account_flow_updates(entry_stream(spark, incoming, files_per_batch)), out, checkpoint, once)
+    return _run(account_flow_updates(entry_stream(spark, incoming, files_per_batch, pattern)), out, checkpoint, once)
 
 
 def start_cashflow(spark: SparkSession, incoming: str, out: str, checkpoint: str, once: bool = True,
-                   files_per_batch: int | None = None) -> StreamingQuery:
+                   files_per_batch: int | None = None, pattern: str = "*") -> StreamingQuery:
     """Keep monthly flows current.  The state is one row per calendar month, so
     each micro-batch writes the whole result (complete mode) and readers need
     only the latest batch."""
-    return _run(month_flow_updates(entry_stream(spark, incoming, files_per_batch)), out, checkpoint, once,
+    return _run(month_flow_updates(entry_stream(spark, incoming, files_per_batch, pattern)), out, checkpoint, once,
                 mode="complete")
 
 
@@ -117,6 +117,14 @@ def current_balances(spark: SparkSession, out: str, accounts: DataFrame, snapsho
 def current_cashflow(spark: SparkSession, out: str) -> DataFrame:
     """Per month with dated entries: income, expenses and net, from the latest complete batch."""
     last = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
-    months = spark.read.parquet(f"{out}/batch_id={last}")
+    return _with_net(spark.read.parquet(f"{out}/batch_id={last}"))
+
+
+def cashflow_of(entries: DataFrame) -> DataFrame:
+    """The same for stored entries, in one pass."""
+    return _with_net(month_flow_updates(entries))
+
+
+def _with_net(months: DataFrame) -> DataFrame:
     return months.select("period", "income", "expenses",
                          as_money(F.col("income") - F.col("expenses")).alias("net"))

@@ -47,6 +47,21 @@ def _statement(path, name, lines):
             f.write(",".join(line) + "\n")
 
 
+def test_wide_statements_keep_their_fields_in_the_ledger(spark, out_dir):
+    # Made-up statement lines for the test.
+    ledger = write_ledger(spark, f"{out_dir}/ledger")
+    for name, extra in (("a[1].csv", 0), ("b.csv", 13)):
+        os.makedirs(f"{out_dir}/in/file={name}")
+        with open(f"{out_dir}/in/file={name}/part.csv", "w") as f:
+            f.write("x," * extra + "date,account,category,type,amount,note\n" + "," * extra + "2025-09-01,Cash,Rent,expense,2,last\n")
+    out = f"{out_dir}/out"
+    folder_import.start_folder_import(spark, f"{out_dir}/in", ledger, out, f"{out_dir}/ckpt", datetime(2027, 1, 1)).awaitTermination()
+    assert sorted((r.file, r.line, r.note) for r in folder_import.loaded_lines(spark, out).collect()) == [("a[1].csv", 1, "last"), ("b.csv", 1, "last")]
+    after = folder_import.imported_ledger(spark, ledger, out)
+    assert sorted(r.id for r in after.transactions.collect()) == list(range(1, 10))
+    assert {r.name for r in after.accounts.collect()} == {"Checking", "Cash"} and after.budgets.count() == 5
+
+
 def test_statement_folder_imports_each_file_once(spark, out_dir):
     # Made-up statement lines for the test.
     ledger = write_ledger(spark, f"{out_dir}/ledger")
