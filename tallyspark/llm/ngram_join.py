@@ -53,20 +53,23 @@ def _set_id(shingle_set: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, set id and sampled shingles of each document."""
-    limit = np.uint64(int(SAMPLED * 2**64))
+    """Size and set id of each document."""
     for batch in batches:
-        sizes, ids, sampled, ends = [], [], [], [0]
-        for found in _distinct_sets(batch["text"]):
-            sizes.append(len(found))
-            ids.append(_set_id(found))
-            sampled.append(found[:np.searchsorted(found, limit)])
-            ends.append(ends[-1] + len(sampled[-1]))
-        flat = np.concatenate(sampled).view(np.int64) if sampled else np.zeros(0, np.int64)
+        about = [(len(found), _set_id(found)) for found in _distinct_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-            ["doc_id", "row_key", "n_shingles", "set_id", "sampled"])
+            [batch["doc_id"], batch["row_key"], *(pa.array([a[k] for a in about], pa.int64()) for k in range(2))],
+            ["doc_id", "row_key", "n_shingles", "set_id"])
+
+
+def _sample_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct shingle of each document within the sampled share of the hash space."""
+    limit = np.uint64(int(SAMPLED * 2**64))
+    for batch in batches:
+        for texts in slices(batch["text"]):
+            sets = list(_distinct_sets(batch["text"].slice(texts.first_row, len(texts))))
+            sampled = [found[:np.searchsorted(found, limit)] for found in sets]
+            ids = np.repeat(np.array([_set_id(found) for found in sets], np.int64), [len(s) for s in sampled])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sampled).view(np.int64))], ["set_id", "shingle"])
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,10 +175,10 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     about = stored(texts.mapInArrow(
-        _describe, "doc_id long, row_key long, n_shingles long, set_id long, sampled array<long>"), "shingle-samples")
+        _describe, "doc_id long, row_key long, n_shingles long, set_id long"), "shingle-sets")
     sets = stored(about.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("smallest"), F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles")), "distinct-sets")
-    clusters = _clusters(_shared_shingles(texts, about, sets))
+    clusters = _clusters(_shared_shingles(texts, sets))
     links = _links(clusters)
     joined = components(links.select(F.col("set_id").alias("a"), F.col("joined").alias("b")))
     groups = (sets.join(joined, F.col("set_id") == F.col("node"), "left")
@@ -189,13 +192,14 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
                     F.when(F.col("n_shingles") == 0, 0).otherwise(F.col("n_links")).alias("n_links")))
 
 
-def _shared_shingles(texts: DataFrame, about: DataFrame, sets: DataFrame) -> DataFrame:
+def _shared_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that may link, each with its shingles that other sets hold too, in the global order."""
-    lonely = (about.select("set_id", F.explode("sampled").alias("shingle")).groupBy("shingle")
+    lonely = (texts.select("text").mapInArrow(_sample_shingles, "set_id long, shingle long").groupBy("shingle")
               .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
               .groupBy("set_id").agg(F.count("*").alias("n_lonely")))
-    maybe = (sets.join(lonely, "set_id", "left")
-             .where(100 * F.coalesce("n_lonely", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")).select("row_key"))
+    # Stored, so that Spark knows its size and need not move the texts to join a small one.
+    maybe = stored(sets.join(lonely, "set_id", "left")
+                   .where(100 * F.coalesce("n_lonely", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")).select("row_key"), "candidate-sets")
     rows = stored((texts.join(maybe, "row_key", "left_semi").select("text")
             .mapInArrow(_list_shingles, "set_id long, shingle long, n_shingles long")), "shingles")
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1").checkpoint()
