@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +149,17 @@ def _encode_pieces(tokenizer, kept: list[str]):
     return run
 
 
+def _encode_placed(tokenizer):
+    """The ids of each piece behind its position in four bytes, highest first, so that they sort by position."""
+    encode_batches = _encode_pieces(tokenizer, ["row_key", "position"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode_batches(batches):
+            position = pa.array(batch["position"].to_numpy().astype(">u4").view("V4").tolist(), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["row_key"], pc.binary_join_element_wise(position, batch["ids"], b"")], ["row_key", "ids"])
+    return run
+
+
 class _CommonPieces:
     """Ids of the broadcast pieces, by the pieces' hash."""
 
@@ -186,7 +198,7 @@ def _find_rare(common):
 def _place_common(common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's ids, with a hole for each piece that is not common."""
-        table, codec = common.value, pa.Codec("zstd")
+        table, codec = common.value, pa.Codec("zstd", compression_level=3)
         index = table.index()
         for batch in batches:
             ids = []
@@ -213,7 +225,7 @@ def _fill_holes(kind: np.dtype):
                 ids = np.frombuffer(codec.decompress(packed, size * kind.itemsize), kind)
                 holes = np.flatnonzero(ids == np.iinfo(kind).max)
                 if len(holes):
-                    parts = rare.values.field("ids").to_pylist()
+                    parts = [part[4:] for part in rare.values.to_pylist()]
                     length = np.ones(len(ids), np.int64)
                     length[holes] = [len(p) // kind.itemsize for p in parts]
                     hole = np.zeros(len(ids), bool)
@@ -240,8 +252,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     common = context.broadcast(_CommonPieces(frequent, kind))
     rare = (texts.select("row_key", "text").mapInArrow(_find_rare(common), "row_key long, position long, piece binary")
             .repartition("piece").sortWithinPartitions("piece")
-            .mapInArrow(_encode_pieces(shared, ["row_key", "position"]), "row_key long, position long, ids binary")
-            .groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("rare")))
+            .mapInArrow(_encode_placed(shared), "row_key long, ids binary")
+            .groupBy("row_key").agg(F.sort_array(F.collect_set("ids")).alias("rare")))
     placed = texts.mapInArrow(_place_common(common), "doc_id long, row_key long, n_ids long, ids binary")
     return (placed.join(rare, "row_key", "left").select("doc_id", "n_ids", "ids", "rare")
             .mapInArrow(_fill_holes(kind), "doc_id long, ids binary"))
