@@ -9,9 +9,10 @@ own, so equal pieces get equal ids wherever they stand.  The job therefore
 4. puts every text's ids together by position.
 
 The most frequent pieces, at most COMMON_PIECES of them, make up most of any
-text.  They are counted and encoded first, and their ids are broadcast and
-joined while the texts are read.  Each other piece travels through the shuffle
-with its text's key and its position.
+text.  They are counted and encoded first, and their ids are broadcast.  While
+the texts are read, each common piece becomes its number by frequency, which
+packs tightly.  Each other piece travels through the shuffle with its text's
+key and its position.
 
 A null text is encoded as an empty one.
 """
@@ -38,10 +39,10 @@ from tallyspark.llm.words import HashIndex, Texts, cut, slices, span_hashes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COMMON_PIECES = 1 << 19
 #: Only pieces found so often in one batch of texts are counted as candidates for the broadcast.
-COMMON_IN_BATCH = 4
+COMMON_IN_BATCH = 2
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-#: Between the steps, ids take two bytes each where the vocabulary allows; the largest value marks a piece still to come.
-_WIDE = 0xFFFF
+#: Between the steps, ids take two bytes each where the vocabulary allows.
+_WIDE = 0x10000
 
 
 @lru_cache(maxsize=1)
@@ -161,19 +162,21 @@ def _encode_placed(tokenizer):
 
 
 class _CommonPieces:
-    """Ids of the broadcast pieces, by the pieces' hash."""
+    """Ids of the broadcast pieces, numbered by frequency from 1 on; 0 is the number of every other piece."""
 
     def __init__(self, rows: pa.Table, kind: np.dtype):
+        rows = rows.sort_by([("n", "descending"), ("piece", "ascending")])
         pieces = rows["piece"].combine_chunks().cast(pa.large_binary())
         pieces = pieces.chunk(0) if isinstance(pieces, pa.ChunkedArray) else pieces
         text = next(slices(pieces, 1 << 62), Texts(0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
         hashes = span_hashes(text.data, text.offsets[:-1], text.offsets[1:])
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        ids = [rows["ids"][int(i)].as_py() for i in order]
-        self.length = np.array([len(i) // kind.itemsize for i in ids] + [1], np.int32)
-        self.offset = np.concatenate([[0], np.cumsum(self.length)[:-1]])
-        self.ids = np.append(np.frombuffer(b"".join(ids), kind), np.iinfo(kind).max).astype(kind)
+        self.number = np.append(order + 1, 0).astype("<u4")
+        ids = rows["ids"].to_pylist()
+        self.length = np.array([0] + [len(i) // kind.itemsize for i in ids], np.int32)
+        self.offset = np.cumsum(self.length) - self.length
+        self.ids = np.append(np.frombuffer(b"".join(ids), kind), 0).astype(kind)
 
     def index(self) -> HashIndex:
         return HashIndex(self.hashes)
@@ -197,41 +200,39 @@ def _find_rare(common):
 
 def _place_common(common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's ids, with a hole for each piece that is not common."""
+        """The numbers of each text's pieces, compressed with all lowest bytes first, then all second ones, and so on."""
         table, codec = common.value, pa.Codec("zstd", compression_level=3)
         index = table.index()
         for batch in batches:
-            ids = []
+            size, packed = [], []
             for texts in slices(batch["text"]):
                 starts, rows = split_pieces(texts)
-                found = index.find(span_hashes(texts.data, starts[:-1], starts[1:]))
-                length = table.length[found]
-                ends = np.concatenate([[0], np.cumsum(length)])
-                flat = table.ids[np.arange(ends[-1]) + np.repeat(table.offset[found] - ends[:-1], length)]
-                ids += [flat[ends[a]:ends[b]] for a, b in zip(rows[:-1], rows[1:])]
+                number = table.number[index.find(span_hashes(texts.data, starts[:-1], starts[1:]))]
+                by_byte = number.view(np.uint8).reshape(-1, 4)
+                size.append(np.diff(rows))
+                packed += [codec.compress(by_byte[a:b].T.tobytes(), asbytes=True) for a, b in zip(rows[:-1], rows[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], pa.array([len(i) for i in ids], pa.int64()),
-                 pa.array([codec.compress(i, asbytes=True) for i in ids], pa.binary())], ["doc_id", "row_key", "n_ids", "ids"])
+                [batch["doc_id"], batch["row_key"], pa.array(np.concatenate([np.zeros(0, np.int64), *size])), pa.array(packed, pa.binary())],
+                ["doc_id", "row_key", "n_pieces", "pieces"])
     return run
 
 
-def _fill_holes(kind: np.dtype):
+def _put_together(common, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Put the joined ids of the rarer pieces into the holes, in the order of their positions."""
-        codec = pa.Codec("zstd")
+        """Each text's ids: those of its common pieces, and between them the joined ids of the others, in the order of their positions."""
+        table, codec = common.value, pa.Codec("zstd")
         for batch in batches:
             done = []
-            for size, packed, rare in zip(batch["n_ids"].to_pylist(), batch["ids"].to_pylist(), batch["rare"]):
-                ids = np.frombuffer(codec.decompress(packed, size * kind.itemsize), kind)
-                holes = np.flatnonzero(ids == np.iinfo(kind).max)
-                if len(holes):
-                    parts = [part[4:] for part in rare.values.to_pylist()]
-                    length = np.ones(len(ids), np.int64)
-                    length[holes] = [len(p) // kind.itemsize for p in parts]
-                    hole = np.zeros(len(ids), bool)
-                    hole[holes] = True
-                    ids = np.repeat(ids, length)
-                    ids[np.repeat(hole, length)] = np.frombuffer(b"".join(parts), kind)
+            for size, packed, rare in zip(batch["n_pieces"].to_pylist(), batch["pieces"].to_pylist(), batch["rare"]):
+                by_byte = np.frombuffer(codec.decompress(packed, size * 4), np.uint8).reshape(4, size)
+                number = np.ascontiguousarray(by_byte.T).view("<u4").ravel()
+                length, other = table.length[number], number == 0
+                parts = [part[4:] for part in rare.values.to_pylist()] if rare.is_valid else []
+                length[other] = [len(p) // kind.itemsize for p in parts]
+                ends = np.cumsum(length)
+                at = np.arange(ends[-1] if size else 0) + np.repeat(table.offset[number] - ends + length, length)
+                ids = table.ids.take(at, mode="clip")
+                ids[np.repeat(other, length)] = np.frombuffer(b"".join(parts), kind)
                 done.append(ids.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(done, pa.binary())], ["doc_id", "ids"])
     return run
@@ -248,15 +249,15 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     counts = (texts.select("text").mapInArrow(_frequent_pieces, "piece binary, n long")
               .groupBy("piece").agg(F.sum("n").alias("n")).checkpoint())
     frequent = (counts.where(F.col("n") >= frequency_floor(counts, "n", COMMON_PIECES))
-                .mapInArrow(_encode_pieces(shared, ["piece"]), "piece binary, ids binary").toArrow())
+                .mapInArrow(_encode_pieces(shared, ["piece", "n"]), "piece binary, n long, ids binary").toArrow())
     common = context.broadcast(_CommonPieces(frequent, kind))
     rare = (texts.select("row_key", "text").mapInArrow(_find_rare(common), "row_key long, position long, piece binary")
             .repartition("piece").sortWithinPartitions("piece")
             .mapInArrow(_encode_placed(shared), "row_key long, ids binary")
             .groupBy("row_key").agg(F.sort_array(F.collect_set("ids")).alias("rare")))
-    placed = texts.mapInArrow(_place_common(common), "doc_id long, row_key long, n_ids long, ids binary")
-    return (placed.join(rare, "row_key", "left").select("doc_id", "n_ids", "ids", "rare")
-            .mapInArrow(_fill_holes(kind), "doc_id long, ids binary"))
+    placed = texts.mapInArrow(_place_common(common), "doc_id long, row_key long, n_pieces long, pieces binary")
+    return (placed.join(rare, "row_key", "left").select("doc_id", "n_pieces", "pieces", "rare")
+            .mapInArrow(_put_together(common, kind), "doc_id long, ids binary"))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
