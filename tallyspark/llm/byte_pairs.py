@@ -41,6 +41,8 @@ COMMON_PIECES = 1 << 19
 #: Only pieces found so often in one batch of texts are counted as candidates for the broadcast.
 COMMON_IN_BATCH = 2
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+#: Ids and decoded bytes are made for so many texts at a time, since they take several times the room of what they are made from.
+TEXTS_AT_ONCE = 500
 #: Between the steps, ids take two bytes each where the vocabulary allows.
 _WIDE = 0x10000
 
@@ -217,11 +219,17 @@ def _place_common(common):
     return run
 
 
+def _few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _put_together(common, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's ids: those of its common pieces, and between them the joined ids of the others, in the order of their positions."""
         table, codec = common.value, pa.Codec("zstd")
-        for batch in batches:
+        for batch in _few_texts(batches):
             done = []
             for size, packed, rare in zip(batch["n_pieces"].to_pylist(), batch["pieces"].to_pylist(), batch["rare"]):
                 by_byte = np.frombuffer(codec.decompress(packed, size * 4), np.uint8).reshape(4, size)
@@ -266,7 +274,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: piece for piece, rank in shared.value.ranks.items()}
-        for batch in batches:
+        for batch in _few_texts(batches):
             decoded = [b"".join(map(by_id.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
