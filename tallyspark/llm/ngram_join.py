@@ -226,7 +226,8 @@ def _links(clusters: DataFrame) -> DataFrame:
               .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("cluster", "set_id", "n_shingles", "ordered", "block",
                       F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")))
-    return placed.groupBy("cluster", "low", "high").applyInArrow(
+    # Dealt anew: the join left all blocks of a cluster in one partition, and grouping alone would keep them there.
+    return placed.repartition("cluster", "low", "high").groupBy("cluster", "low", "high").applyInArrow(
         _compare_blocks, "set_id long, joined long, n_links long").checkpoint()
 
 
