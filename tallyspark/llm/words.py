@@ -120,6 +120,14 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), bounds
 
 
+def run_hashes(words: Words, first: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each place on, the same wherever they stand."""
+    up, down = _powers(1 << max(20, int(len(words.hash)).bit_length()))
+    total = np.zeros(len(words.hash) + 1, np.uint64)
+    np.cumsum(words.hash * up[:len(words.hash)], out=total[1:])
+    return mix((total[first + size] - total[first]) * down[first])
+
+
 def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The bytes of each range, as a binary column."""
     offsets = np.concatenate([[0], np.cumsum(end - start)])
