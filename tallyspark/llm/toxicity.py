@@ -122,8 +122,6 @@ class Lexicon:
                 scores[left[at >= 0]] = self.beginnings[size][1][at[at >= 0]]
                 left = left[at < 0]
             high = np.flatnonzero(scores > 0)
-            # A word speaks once in a text, where it comes first.
-            high = np.sort(high[np.unique(mix(words.hash[high] ^ mix(words.row[high].astype(np.uint64))), return_index=True)[1]])
             bounds = np.searchsorted(high, words.bounds)
             for row in range(len(texts)):
                 part = high[bounds[row]:bounds[row + 1]]

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tallyspark.llm import toxicity
+from tallyspark.llm.words import slices, split_words
 
 
 def _maximal(scores):
@@ -25,6 +27,16 @@ def test_segments_equal_their_definition():
         assert sorted(s for _, _, s in found) == sorted(s for _, _, s in _maximal(list(scores)))
 
 
+def test_a_passage_counts_though_its_words_stood_apart_before():
+    words = ["awful", "nasty", "vile"]
+    hashes = split_words(next(slices(pa.array([" ".join(words)])))).hash.view(np.int64)
+    lexicon = toxicity.Lexicon(pa.table({"word": hashes, "score": [2.0] * 3}), {})
+    calm = ["calm"] * 50
+    text = [w for word in words for w in [word, *calm]] + words
+    (n_words, found), = lexicon.passages(pa.array([" ".join(text)]))
+    assert n_words == len(text) and found[-1] == (153, 155, 6.0)
+
+
 def test_held_out_accuracy(spark, data_root):
     for size, caught, wrong in (("sf0.01", 0.8, 0.05), ("sf0.1", 0.85, 0.01)):
         folder = f"{data_root}/{size}"
