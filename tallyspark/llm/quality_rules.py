@@ -1,17 +1,21 @@
 """Quality rules whose cutoffs limit how many good texts they reject.
 
-Each rule compares one measure of a text with a cutoff.  For every stratum
-(by default the language), labelled good texts show how many of them a cutoff
-would reject.  A cutoff may be used only if the exact binomial upper bound of
-its false-rejection rate stays below the limit; the confidence is divided by
-the number of all cutoffs tried, so the guarantee holds for all at once.  The
-strictest such cutoff is used, and a rule without one rejects nothing.
+Each rule compares one measure of a text with a cutoff.  The cutoffs of all
+rules are tightened together, in a fixed order from loose to strict.  For every
+stratum (by default the language), labelled good texts show how many of them
+each step would reject by any rule.  A step may be used only if it and all
+before it keep the exact binomial upper bound of that rate below the limit.  As
+the order is fixed, only the number of strata divides the confidence, and a few
+hundred good texts prove a step.  The strictest such step is used; a stratum
+without one rejects nothing.
 
 Everything runs as column expressions inside Spark.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,18 +69,27 @@ def at_most(k: Column, n: Column, rate: float) -> Column:
         (s["sum"] + s["term"]).alias("sum"), (s["term"] * (k - i) * (1 - rate) / ((n - k + i + 1) * rate)).alias("term")), lambda s: s["sum"])
 
 
+def tightening_steps() -> list[dict[str, float]]:
+    """Cutoffs of all rules together, from loose to strict; each step adds or tightens one."""
+    steps = [{}]
+    for level in range(1, max(map(len, CUTOFFS.values())) + 1):
+        steps += [{rule: cutoffs[-level]} for rule, cutoffs in CUTOFFS.items() if level <= len(cutoffs)]
+    for before, step in zip(steps, steps[1:]):
+        step.update({rule: cutoff for rule, cutoff in before.items() if rule not in step})
+    return steps[1:]
+
+
 def choose_cutoffs(good: DataFrame) -> DataFrame:
-    """``(stratum, rule, cutoff)``: the strictest cutoff of each rule that is proven harmless enough in a stratum."""
-    tries = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in cutoffs]
-    counted = good.groupBy("stratum").agg(F.count("*").alias("n"), *(
-        F.count_if(F.col(rule) > cutoff).alias(f"k{i}") for i, (rule, cutoff) in enumerate(tries))).checkpoint()
-    rate = FALSE_REJECTIONS / len(CUTOFFS)
-    doubt = (1 - CONFIDENCE) / (len(tries) * max(1, counted.count()))
-    each = counted.select("stratum", "n", F.explode(F.array(*(
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"k{i}").alias("k")) for i, (rule, cutoff) in enumerate(tries)))).alias("t")
-    ).select("stratum", "n", "t.*")
-    proven = F.when(F.col("k") < rate * F.col("n"), at_most(F.col("k"), F.col("n"), rate) <= doubt)
-    return each.where(proven).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    """``(stratum, rule, cutoff)``: the strictest step that, like all before it, is proven harmless enough in a stratum."""
+    steps = tightening_steps()
+    counted = good.groupBy("stratum").agg(F.count("*").alias("n"), F.array(*(
+        F.count_if(reduce(Column.__or__, (F.col(rule) > cutoff for rule, cutoff in step.items()))) for step in steps)).alias("rejected")).checkpoint()
+    doubt = (1 - CONFIDENCE) / max(1, counted.count())
+    proven = F.transform("rejected", lambda k: F.when(k < FALSE_REJECTIONS * F.col("n"), at_most(k, F.col("n"), FALSE_REJECTIONS) <= doubt).otherwise(False))
+    reached = F.array_position(F.concat(proven, F.array(F.lit(False))), False) - 1
+    cutoffs = F.array(*(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")) for rule, cutoff in step.items())) for step in steps))
+    return (counted.select("stratum", reached.cast("int").alias("reached")).where("reached > 0")
+            .select("stratum", F.explode(F.element_at(cutoffs, F.col("reached"))).alias("c")).select("stratum", "c.*"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_cutoffs_spare_good_texts_and_odd_rows_pass(spark):
     assert quality_rules.apply_rules(docs.limit(0), labels, "lang").count() == 0
 
 
+def test_a_few_hundred_good_texts_prove_cutoffs(spark):
+    good, bad = (" ".join(f"w{i}{end}" for i in range(60)) for end in ("", "###"))
+    rows = [(i, good, "en" if i % 2 else "de", "s", "") for i in range(600)] + [(1000, bad, "en", "s", ""), (1001, bad, "de", "s", "")]
+    labels = spark.range(600).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, SCHEMA), labels, "lang").where("NOT kept").collect()
+    assert {r.doc_id for r in found} == {1000, 1001}
+
+
 def test_taken_tokens_match_the_targets(spark):
     rng = random.Random(1)
     rows = [(i, "word " * rng.randrange(1, 40), rng.choice(["en", "en", "en", "de"]), rng.choice("aaaaaabbc"), "") for i in range(20000)]
