@@ -16,10 +16,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tallyspark.plans import budgets, entries, files, ingest, register, reports, setup
+from tallyspark.plans import budgets, checks, entries, files, ingest, register, reports, setup, upkeep
 from tallyspark.sources.csv_tables import write_csv
 
-MODULES = (reports, budgets, register, entries, setup, ingest, files)
+MODULES = (reports, budgets, register, entries, setup, ingest, files, checks, upkeep)
 
 
 def jobs() -> dict:

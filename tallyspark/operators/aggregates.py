@@ -297,3 +297,23 @@ def category_overview(categories: DataFrame) -> DataFrame:
 
 def categories_sorted(categories: DataFrame) -> DataFrame:
     return categories.orderBy(F.asc_nulls_last("kind"), F.asc_nulls_last("name"), F.asc("id"))
+
+
+def overdrafts(accounts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every stretch of days on which an account's balance was below zero, with its lowest point.
+
+    The balance of a day includes that day's income and expenses and lasts
+    until the next day with an entry.  ``last_day`` is null for a stretch that
+    has not ended.  Entries are summed by account and day first, so a busy
+    account is no more than its days when the windows run.
+    """
+    daily = (entries.where(F.col("type").isin(INCOME, EXPENSE) & F.col("date").isNotNull() & F.col("account_id").isNotNull())
+             .groupBy(F.col("account_id").alias("id"), "date").agg((flow(INCOME) - flow(EXPENSE)).alias("change")))
+    in_order = Window.partitionBy("id").orderBy("date")
+    balances = (accounts.select("id", "name", F.coalesce("starting_balance", F.lit(0)).alias("start")).join(daily, "id")
+                .withColumn("balance", F.col("start") + F.sum("change").over(in_order))
+                .withColumn("until", F.date_sub(F.lead("date").over(in_order), 1))
+                .withColumn("stretch", F.sum(F.when(F.col("balance") >= 0, 1).otherwise(0)).over(in_order)))
+    return (balances.where("balance < 0").groupBy("id", "name", "stretch")
+            .agg(F.min("date").alias("first_day"), F.max_by("until", "date").alias("last_day"), as_money(F.min("balance")).alias("lowest_balance"))
+            .select("id", "name", "first_day", "last_day", "lowest_balance"))

@@ -107,11 +107,6 @@ def new_entries(requests: DataFrame, entries: DataFrame, accounts: DataFrame, ca
                            "type", "date", "note", naive_timestamp(now).alias("created_at"))
 
 
-def append_transactions(entries: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Union all: the stored rows unchanged plus the new ones; nothing is checked or removed."""
-    return entries.unionByName(new_rows.select(*entries.columns))
-
-
 # --- accounts ----------------------------------------------------------------
 
 def _adds(requests: DataFrame) -> DataFrame:

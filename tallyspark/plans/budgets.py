@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import EXPENSE
+from tallyspark.functions.periods import month_bounds
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import budgets as bud
 from tallyspark.operators import filters
@@ -18,7 +19,7 @@ SAVE_YEAR, SAVE_MONTH = 2026, 12
 
 def budget_vs_actual(spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
     """Per expense category for one month: budget, spending and their ratio."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, *month_bounds(year, month))
     return bud.budget_vs_actual(led.categories, led.budgets, led.transactions, year, month)
 
 
@@ -46,7 +47,7 @@ def budget_progress(spark: SparkSession, folder: str, year: int = REPORT_YEAR, m
 
 def monthly_spend(spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
     """One month's expense total per category id, orphan ids kept."""
-    return agg.monthly_spend(read_ledger(spark, folder).transactions, year, month)
+    return agg.monthly_spend(read_ledger(spark, folder, *month_bounds(year, month)).transactions, year, month)
 
 
 def budgets_for_period(spark: SparkSession, folder: str, period: str = "2025-11") -> DataFrame:
@@ -68,14 +69,14 @@ def upsert_budgets(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def budget_save_and_report(spark: SparkSession, folder: str, year: int = SAVE_YEAR, month: int = SAVE_MONTH,
-                           out_dir: str | None = None) -> DataFrame:
-    """Save the valid budget requests, write the next budgets table, then report the month.
+                           out_dir: str | None = None, requests: DataFrame | None = None) -> DataFrame:
+    """Save the valid budget requests, those stored beside the ledger unless given, then report the month.
 
     A request is saved only for an expense-kind category and a non-negative,
     non-null amount (the budget form's checks).
     """
-    led = read_ledger(spark, folder)
-    requests = read_input(spark, folder, "budget_requests")
+    led = read_ledger(spark, folder, *month_bounds(year, month))
+    requests = read_input(spark, folder, "budget_requests") if requests is None else requests
     expense_ids = (led.categories.where(F.col("kind") == EXPENSE)
                    .select(F.col("id").alias("category_id")).distinct())
     valid = (requests.join(expense_ids, "category_id", "left_semi")

@@ -20,6 +20,12 @@ def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     return agg.account_statements(led.transactions, led.accounts)
 
 
+def overdrafts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of days on which an account was overdrawn, with its lowest balance."""
+    led = read_ledger(spark, folder)
+    return agg.overdrafts(led.accounts, led.transactions)
+
+
 # --- DuckDB statements of the same results -------------------------------------
 
 LEDGER_AUDIT_SQL = """
@@ -60,3 +66,16 @@ SELECT id, name, period, CAST(closing - income + expenses AS DECIMAL(18,2)) AS o
        CAST(closing AS DECIMAL(18,2)) AS closing_balance
 FROM r
 """
+
+OVERDRAFTS_SQL = """
+WITH d AS (SELECT account_id AS id, date, sum(CASE WHEN type = 'income' THEN coalesce(amount, 0) ELSE -coalesce(amount, 0) END) AS change
+           FROM ledger_entries WHERE type IN ('income', 'expense') AND date IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT a.id, a.name, d.date, coalesce(a.starting_balance, 0) + sum(d.change) OVER w AS balance, lead(d.date) OVER w AS next_date
+      FROM d JOIN ledger_accounts a ON a.id = d.id WINDOW w AS (PARTITION BY d.id ORDER BY d.date)),
+s AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date)
+             - row_number() OVER (PARTITION BY id, balance < 0 ORDER BY date) AS stretch FROM b)
+SELECT id, name, min(date) AS first_day,
+       CASE WHEN bool_or(next_date IS NULL) THEN NULL ELSE CAST(max(next_date) - 1 AS DATE) END AS last_day,
+       CAST(min(balance) AS DECIMAL(18,2)) AS lowest_balance
+FROM s WHERE balance < 0 GROUP BY id, name, stretch
+"""

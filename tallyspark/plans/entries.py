@@ -41,29 +41,29 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_transactions(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
                         out_dir: str | None = None) -> DataFrame:
-    """Append every request as a new entry, unchecked, and write the next entries table; returns it."""
+    """Append every request as a new entry, unchecked; writes the new rows only and returns the next entries table."""
     led = read_ledger(spark, folder)
     req = read_input(spark, folder, "entry_requests")
     rows = mnt.new_entries(req, led.transactions, led.accounts, led.categories, now)
     out = out_dir or new_output_dir(spark, "append-entries")
-    return write_next(spark, out, folder, transactions=mnt.append_transactions(led.transactions, rows)).transactions
+    return write_next(spark, out, folder, added={"transactions": rows.drop("seq")}).transactions
 
 
 def quick_add_entries(spark: SparkSession, folder: str, now: datetime = BATCH_TIME,
-                      out_dir: str | None = None) -> DataFrame:
-    """Check quick-add requests, append the accepted ones and write the next entries table.
+                      out_dir: str | None = None, requests: DataFrame | None = None) -> DataFrame:
+    """Check quick-add requests, those stored beside the ledger unless given, and append the accepted ones.
 
-    Returns (seq, status, id); id is the new entry's id, null when refused.
+    The next ledger is written to ``out_dir``.  Returns (seq, status, id); id is the new entry's id, null when refused.
     """
     led = read_ledger(spark, folder)
-    req = read_input(spark, folder, "entry_requests")
+    req = read_input(spark, folder, "entry_requests") if requests is None else requests
     present = not (led.accounts.isEmpty() or led.categories.isEmpty())
     judged = mnt.validate_transactions(req, led.accounts, led.categories, present)
     accepted = judged.where(F.col("status") == "ok").drop("status")
     rows = mnt.new_entries(accepted, led.transactions, led.accounts, led.categories, now)
     out = out_dir or new_output_dir(spark, "quick-add")
     written = write_parquet(rows, f"{out}/new_entries.parquet")
-    write_next(spark, out, folder, transactions=mnt.append_transactions(led.transactions, written.drop("seq")))
+    write_next(spark, out, folder, added={"transactions": written.drop("seq")})
     return (judged.select("seq", "status")
             .join(written.select("seq", "id"), "seq", "left"))
 

@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.functions.periods import month_bounds
 from tallyspark.operators import aggregates as agg
 from tallyspark.operators import filters
 from tallyspark.operators import joins
 from tallyspark.operators import register as reg
+from tallyspark.schema import Ledger
 from tallyspark.session import new_output_dir
-from tallyspark.sources.ledger import read_input, read_ledger, write_next
+from tallyspark.sources.ledger import files_holding, read_input, read_ledger, rows_of_files, write_next
 
 RANGE_START, RANGE_END = date(2025, 1, 1), date(2025, 6, 30)
 VIEW_START, VIEW_END = date(2026, 10, 1), date(2026, 12, 31)
@@ -21,12 +23,12 @@ REGISTER_TYPES = ("income", "expense")
 def filter_date_range(spark: SparkSession, folder: str, start: date | None = RANGE_START,
                       end: date | None = RANGE_END) -> DataFrame:
     """Entries dated within an inclusive range (no filter when the range is incomplete)."""
-    return filters.filter_date_range(read_ledger(spark, folder).transactions, start, end)
+    return filters.filter_date_range(read_ledger(spark, folder, start, end).transactions, start, end)
 
 
 def filter_month(spark: SparkSession, folder: str, year: int = 2024, month: int = 2) -> DataFrame:
     """Entries dated within one calendar month."""
-    return filters.filter_month(read_ledger(spark, folder).transactions, year, month)
+    return filters.filter_month(read_ledger(spark, folder, *month_bounds(year, month)).transactions, year, month)
 
 
 def filter_types(spark: SparkSession, folder: str, types: tuple[str, ...] = ("income", "savings")) -> DataFrame:
@@ -55,14 +57,14 @@ def register_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_register(spark: SparkSession, folder: str, start: date | None = VIEW_START,
                          end: date | None = VIEW_END, types: tuple[str, ...] = REGISTER_TYPES) -> DataFrame:
     """Named, filtered register, newest first."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, start, end)
     return reg.transaction_register(led.transactions, led.accounts, led.categories, start, end, types)
 
 
 def register_totals(spark: SparkSession, folder: str, start: date | None = VIEW_START, end: date | None = VIEW_END,
                     types: tuple[str, ...] = ("expense", "savings")) -> DataFrame:
     """Income, expenses and net of the register after its filters."""
-    return agg.register_totals(read_ledger(spark, folder).transactions, start, end, types)
+    return agg.register_totals(read_ledger(spark, folder, start, end).transactions, start, end, types)
 
 
 def categories_in_use(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,43 +73,51 @@ def categories_in_use(spark: SparkSession, folder: str) -> DataFrame:
     return joins.categories_in_use(led.categories, led.transactions)
 
 
-def _edit_session(spark: SparkSession, folder: str, start: date, end: date):
-    """The ledger, the view's ids and the edited copy of one edit session.
+def _edit_session(spark: SparkSession, folder: str, start: date, end: date) -> tuple[DataFrame, DataFrame]:
+    """The view's ids and the edited copy of one edit session.
 
     The view ids are used for deletions, retained rows and outcomes alike,
     so they are checkpointed once rather than read from the entries each time.
     """
-    led = read_ledger(spark, folder)
+    shown = read_ledger(spark, folder, start, end).transactions
     edited = read_input(spark, folder, "register_edits")
-    return led, reg.view_ids(led.transactions, start, end).checkpoint(eager=True), edited
+    return reg.view_ids(shown, start, end).checkpoint(eager=True), edited
+
+
+def _save_edits(spark: SparkSession, folder: str, out: str, view: DataFrame, edited: DataFrame) -> Ledger:
+    """Write the next ledger: only files that hold a row of the view are written anew."""
+    touched = files_holding(spark, folder, "transactions", view, "id")
+    rows = rows_of_files(spark, folder, "transactions", touched)
+    return write_next(spark, out, folder, added={"transactions": reg.apply_register_edits(rows, view, edited)},
+                      instead_of={"transactions": touched})
 
 
 def edit_deleted_ids(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END) -> DataFrame:
     """Ids of the register view that the edited copy no longer holds."""
-    _, view, edited = _edit_session(spark, folder, start, end)
+    view, edited = _edit_session(spark, folder, start, end)
     return reg.edit_deleted_ids(view, edited)
 
 
 def edit_retained_rows(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END) -> DataFrame:
     """Edited register rows whose id is still in the view."""
-    _, view, edited = _edit_session(spark, folder, start, end)
+    view, edited = _edit_session(spark, folder, start, end)
     return reg.edit_retained_rows(view, edited)
 
 
 def apply_register_edits(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END,
                          out_dir: str | None = None) -> DataFrame:
     """Apply the edit session and write the next entries table; returns it."""
-    led, view, edited = _edit_session(spark, folder, start, end)
+    view, edited = _edit_session(spark, folder, start, end)
     out = out_dir or new_output_dir(spark, "register-edits")
-    return write_next(spark, out, folder, transactions=reg.apply_register_edits(led.transactions, view, edited)).transactions
+    return _save_edits(spark, folder, out, view, edited).transactions
 
 
 def register_edit_save(spark: SparkSession, folder: str, start: date = VIEW_START, end: date = VIEW_END,
                        out_dir: str | None = None) -> DataFrame:
     """Save an edit session: write the next entries table and report each view id's outcome."""
-    led, view, edited = _edit_session(spark, folder, start, end)
+    view, edited = _edit_session(spark, folder, start, end)
     out = out_dir or new_output_dir(spark, "register-save")
-    write_next(spark, out, folder, transactions=reg.apply_register_edits(led.transactions, view, edited))
+    _save_edits(spark, folder, out, view, edited)
     return reg.edit_outcomes(view, edited)
 
 
@@ -172,9 +182,9 @@ WHERE r.id IN (SELECT id FROM view)
 _ONE_EDIT = _VIEW + """,
 edit AS (
   SELECT * FROM (
-    SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY r.date ASC NULLS FIRST, r.type ASC NULLS FIRST,
-                                   r.amount ASC NULLS FIRST, r.note ASC NULLS FIRST,
-                                   r.account ASC NULLS FIRST, r.category ASC NULLS FIRST) AS pick
+    SELECT r.*, row_number() OVER (PARTITION BY r.id ORDER BY r.date ASC NULLS LAST, r.type ASC NULLS LAST,
+                                   r.amount ASC NULLS LAST, r.note ASC NULLS LAST,
+                                   r.account ASC NULLS LAST, r.category ASC NULLS LAST) AS pick
     FROM register_edits r WHERE r.id IN (SELECT id FROM view)) t WHERE pick = 1)"""
 
 APPLY_REGISTER_EDITS_SQL = _ONE_EDIT + """

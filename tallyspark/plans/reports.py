@@ -22,7 +22,7 @@ REPORT_YEAR, REPORT_MONTH = 2025, 11
 
 def period_totals(spark: SparkSession, folder: str, start: date = RANGE_START, end: date = RANGE_END) -> DataFrame:
     """Income, expenses and net of all entries dated in a range."""
-    return agg.period_totals(read_ledger(spark, folder).transactions, start, end)
+    return agg.period_totals(read_ledger(spark, folder, start, end).transactions, start, end)
 
 
 def current_savings(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,49 +46,49 @@ def dashboard_kpis(spark: SparkSession, folder: str, year: int = REPORT_YEAR, mo
 def expenses_by_category(spark: SparkSession, folder: str, start: date = RANGE_START,
                          end: date = RANGE_END) -> DataFrame:
     """Expense total per category name over a date range, largest first."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, start, end)
     return agg.expenses_by_category(led.transactions, led.categories, start, end)
 
 
 def income_by_category(spark: SparkSession, folder: str, year: int = REPORT_YEAR,
                        month: int = REPORT_MONTH) -> DataFrame:
     """Income total per category name for one month, largest first."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, *month_bounds(year, month))
     return agg.income_by_category(led.transactions, led.categories, year, month)
 
 
 def top_expense_categories(spark: SparkSession, folder: str, year: int = REPORT_YEAR,
                            month: int = REPORT_MONTH, k: int = 5) -> DataFrame:
     """The month's five largest expense categories, listed smallest first."""
-    led = read_ledger(spark, folder)
     start, end = month_bounds(year, month)
+    led = read_ledger(spark, folder, start, end)
     return agg.top_categories(agg.category_breakdown(led.transactions, led.categories, EXPENSE, start, end), k)
 
 
 def top_income_categories(spark: SparkSession, folder: str, year: int = REPORT_YEAR,
                           month: int = REPORT_MONTH, k: int = 5) -> DataFrame:
     """The month's five largest income categories, listed smallest first."""
-    led = read_ledger(spark, folder)
     start, end = month_bounds(year, month)
+    led = read_ledger(spark, folder, start, end)
     return agg.top_categories(agg.category_breakdown(led.transactions, led.categories, INCOME, start, end), k)
 
 
 def category_share(spark: SparkSession, folder: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH) -> DataFrame:
     """Each category's share of the month's expense total and of its income total."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, *month_bounds(year, month))
     return agg.category_share(led.transactions, led.categories, year, month)
 
 
 def monthly_cashflow(spark: SparkSession, folder: str, year: int = 2026, month: int = 12,
                      months: int = 12) -> DataFrame:
     """Income, expenses and net for each of the last N months, zero months kept."""
-    return agg.monthly_cashflow(read_ledger(spark, folder).transactions, year, month, months)
+    return agg.monthly_cashflow(read_ledger(spark, folder, *_trend_window(year, month, months)).transactions, year, month, months)
 
 
 def category_trend(spark: SparkSession, folder: str, year: int = 2026, month: int = 12,
                    months: int = 12) -> DataFrame:
     """Expense totals per category name for each of the last N months."""
-    led = read_ledger(spark, folder)
+    led = read_ledger(spark, folder, *_trend_window(year, month, months))
     return agg.category_trend(led.transactions, led.categories, year, month, months)
 
 
