@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.llm.frequent import frequency_floor
-from tallyspark.llm.words import LOWER, HashIndex, Texts, Words, mix, slices, split_words
+from tallyspark.llm.stored import stored
+from tallyspark.llm.words import LOWER, HashIndex, Texts, Words, mix, slices, split_words, summed
 
 #: Bytes that UTF-8 never uses stand for the start and the end of a text.
 START, END = 0xFE, 0xFF
@@ -71,17 +72,17 @@ def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
 
     The last byte of a run is its lowest byte.
     """
+    def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for texts in slices(column):
+            symbols = read_symbols(texts, split_words(texts), order)
+            stream, at = symbols.stream.astype(np.int64), symbols.at
+            yield np.unique(reduce(lambda gram, k: gram | (stream[at - k] << (8 * k)), range(order + 1), np.int64(0)), return_counts=True)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["model"].unique():
-                found = []
-                for texts in slices(batch["text"].filter(pc.equal(batch["model"], name))):
-                    symbols = read_symbols(texts, split_words(texts), order)
-                    stream, at = symbols.stream.astype(np.int64), symbols.at
-                    found.append(np.unique(reduce(lambda gram, k: gram | (stream[at - k] << (8 * k)), range(order + 1), np.int64(0)), return_counts=True))
-                grams, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-                n = np.bincount(place, np.concatenate([f[1] for f in found])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([name.as_py()] * len(grams), pa.string()), pa.array(grams), pa.array(n)], ["model", "gram", "n"])
+                for gram, n in summed(grams(batch["text"].filter(pc.equal(batch["model"], name)))):
+                    yield pa.RecordBatch.from_arrays([pa.repeat(name, len(gram)), pa.array(gram), pa.array(n)], ["model", "gram", "n"])
 
     rows = docs.select(F.col(model).cast("string").alias("model"), "text").where("model IS NOT NULL")
     return rows.mapInArrow(run, "model string, gram long, n long").groupBy("model", "gram").agg(F.sum("n").alias("n"))
@@ -98,8 +99,12 @@ class ContextTrie:
         self.order, self.models = order, sorted(totals)
         self.symbol = np.zeros(256, np.int64)
         keys, costs, above, floor = [], [], None, 0.0
+        grams = [counts]  # runs of order + 1 bytes, then of one byte less each, summed from the ones before
+        for k in range(order - 1 if totals else -1, -1, -1):
+            shorter = F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("gram")
+            grams.append(stored(grams[-1].groupBy("model", shorter).agg(F.sum("n").alias("n")), "shorter-contexts"))
         for k in range(order + 1 if totals else 0):
-            level = self._contexts(counts, k, totals)
+            level = self._contexts(grams[order - k], totals)
             if k:
                 room = cells // (self.width * len(totals)) - sum(map(len, keys))
                 floor = max(floor, frequency_floor(level, "share", room // (order + 1 - k)))
@@ -118,12 +123,10 @@ class ContextTrie:
         self.keys, self.cost = keys[place], np.concatenate([*costs, np.zeros((0, self.width, len(totals)), np.int16)])[place]
 
     @staticmethod
-    def _contexts(counts: DataFrame, k: int, totals: dict) -> DataFrame:
-        """Contexts of ``k`` bytes with the bytes that follow them, and their share of the model's positions."""
-        gram = F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1)
+    def _contexts(counts: DataFrame, totals: dict) -> DataFrame:
+        """Contexts with the bytes that follow them, and their share of the model's positions."""
         total = F.create_map(*(F.lit(x) for pair in totals.items() for x in pair))[F.col("model")]
-        return (counts.groupBy("model", gram.alias("gram")).agg(F.sum("n").alias("n"))
-                .groupBy("model", F.shiftright("gram", 8).alias("context"))
+        return (counts.groupBy("model", F.shiftright("gram", 8).alias("context"))
                 .agg((F.sum("n") / F.first(total)).alias("share"), F.collect_list(F.col("gram").bitwiseAND(255)).alias("symbols"),
                      F.collect_list("n").alias("counts")))
 

@@ -127,9 +127,8 @@ def _compare_blocks(group: pa.Table) -> pa.Table:
     """Links between two blocks of a cluster: for each set its number of links and the smallest set joined with it."""
     ids = group["set_id"].to_numpy()
     sizes = group["n_shingles"].to_numpy()
-    lists = group["ordered"].combine_chunks()
-    shingle, count = (lists.flatten().field(f).to_numpy() for f in ("shingle", "n_sets"))
-    ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    shingle, count = (group[c].combine_chunks().flatten().to_numpy() for c in ("shingles", "counts"))
+    ends = np.concatenate([[0], np.cumsum(group["shingles"].combine_chunks().value_lengths().to_numpy())])
     _, first, at = np.unique(shingle, return_index=True, return_inverse=True)
     rank = np.empty(len(first), np.int64)
     rank[np.lexsort((shingle[first], count[first]))] = np.arange(len(first))
@@ -205,26 +204,30 @@ def _shared_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
     counts = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1").checkpoint()
     return (rows.join(counts, "shingle").groupBy("set_id", "n_shingles")
             .agg(F.sort_array(F.collect_set(F.struct("n_sets", "shingle"))).alias("ordered"))
-            .where(100 * F.size("ordered") >= PERCENT * F.col("n_shingles")).checkpoint())
+            .where(100 * F.size("ordered") >= PERCENT * F.col("n_shingles"))
+            .select("set_id", "n_shingles", F.col("ordered.shingle").alias("shingles"), F.col("ordered.n_sets").cast("array<int>").alias("counts"))
+            .checkpoint())
 
 
 def _clusters(ordered: DataFrame) -> DataFrame:
     """Give sets whose leading shingles meet the same cluster."""
     needed = F.ceil(PERCENT * F.col("n_shingles") / 100).cast("int")
-    leading = ordered.select("set_id", F.explode(F.slice("ordered", F.lit(1), F.size("ordered") - needed + 1)).alias("s"))
-    leading = leading.select("set_id", F.col("s.shingle").alias("shingle")).checkpoint()
+    leading = ordered.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.size("shingles") - needed + 1)).alias("shingle")).checkpoint()
     meeting = (leading.groupBy("shingle").agg(F.min("set_id").alias("b"), F.max("set_id").alias("other"))
                .where("b < other").select("shingle", "b").checkpoint())
-    found = components(leading.join(meeting, "shingle").select(F.col("set_id").alias("a"), "b"))
+    # Stored, so that Spark knows its size: the lists of shingles need not move to meet a small table.
+    found = stored(components(leading.join(meeting, "shingle").select(F.col("set_id").alias("a"), "b")), "clusters")
     return ordered.join(found.withColumnRenamed("node", "set_id"), "set_id").withColumnRenamed("component", "cluster").checkpoint()
 
 
 def _links(clusters: DataFrame) -> DataFrame:
     """Compare the sets of each cluster, block by block."""
-    blocks = (clusters.groupBy("cluster").agg(F.ceil(F.sum(F.size("ordered")) / BLOCK_SHINGLES).alias("n_blocks")).checkpoint())
-    placed = (clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
+    blocks = stored(clusters.groupBy("cluster").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("n_blocks"))
+                    .where("n_blocks > 1"), "large-clusters")
+    placed = (clusters.join(blocks, "cluster", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1).cast("long")))
+              .withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks"))
               .withColumn("against", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .select("cluster", "set_id", "n_shingles", "ordered", "block",
+              .select("cluster", "set_id", "n_shingles", "shingles", "counts", "block",
                       F.least("block", "against").alias("low"), F.greatest("block", "against").alias("high")))
     # Dealt anew: the join left all blocks of a cluster in one partition, and grouping alone would keep them there.
     return placed.repartition("cluster", "low", "high").groupBy("cluster", "low", "high").applyInArrow(

@@ -25,7 +25,7 @@ from tallyspark.llm.frequent import frequency_floor
 from tallyspark.llm.stored import stored
 from tallyspark.llm.words import LOWER, HashIndex, Texts, Words, mix, slices, split_words
 
-#: At most so many labelled texts are used for training, chosen by a hash of their id.
+#: About so many labelled texts, or all if there are fewer, are used for training, chosen by a hash of their id.
 LABELLED_ROWS = 100_000
 LEXICON_WORDS = 1 << 18
 PREFIX_BYTES = (4, 5, 6, 7)
@@ -54,20 +54,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean texts hold each word."""
     for batch in batches:
         toxic = batch["toxic"].to_numpy()
-        found = []
         for texts in slices(batch["text"]):
             words = split_words(texts)
             once = np.unique(mix(words.hash ^ mix(words.row.astype(np.uint64))), return_index=True)[1]
             words = words._replace(**{f: getattr(words, f)[once] for f in ("hash", "row", "start", "end")})
             hashes, first, place = np.unique(words.hash, return_index=True, return_inverse=True)
             bad = np.bincount(place, toxic[texts.first_row + words.row], len(hashes))
-            found.append((hashes, _beginnings(texts, words)[first], bad, np.bincount(place, minlength=len(hashes)) - bad))
-        if found:
-            hashes, prefixes, bad, clean = map(np.concatenate, zip(*found))
-            hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            clean = np.bincount(place, minlength=len(hashes)) - bad
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(prefixes[first]),
-                 *(pa.array(np.bincount(place, n, len(hashes)).astype(np.int64)) for n in (bad, clean))], ["word", "prefix", "n_toxic", "n_clean"])
+                [pa.array(hashes.view(np.int64)), pa.array(_beginnings(texts, words)[first]), pa.array(bad.astype(np.int64)),
+                 pa.array(clean.astype(np.int64))], ["word", "prefix", "n_toxic", "n_clean"])
 
 
 def maximal_segments(place: np.ndarray, scores: np.ndarray, drift: float) -> list[tuple[int, int, float]]:
@@ -107,8 +103,8 @@ class Lexicon:
         order = np.argsort(keys)
         return keys[order], scores[order]
 
-    def passages(self, column: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
-        """Number of words and maximal segments of each text."""
+    def passages(self, column: pa.Array) -> Iterator[tuple[int, list[int], list[list[tuple[int, int, float]]]]]:
+        """For each slice of texts its first row, and each text's number of words and maximal segments."""
         index = {size: HashIndex(keys) for size, (keys, _) in self.beginnings.items()}
         known = HashIndex(self.words[0])
         for texts in slices(column):
@@ -123,10 +119,11 @@ class Lexicon:
                 left = left[at < 0]
             high = np.flatnonzero(scores > 0)
             bounds = np.searchsorted(high, words.bounds)
+            segments = []
             for row in range(len(texts)):
                 part = high[bounds[row]:bounds[row + 1]]
-                yield int(words.bounds[row + 1] - words.bounds[row]), [
-                    p for p in maximal_segments(part - words.bounds[row], scores[part], DRIFT) if p[2] >= LEAST_SCORE]
+                segments.append([p for p in maximal_segments(part - words.bounds[row], scores[part], DRIFT) if p[2] >= LEAST_SCORE])
+            yield texts.first_row, np.diff(words.bounds).tolist(), segments
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
@@ -181,21 +178,24 @@ def find_toxicity(docs: DataFrame, labels: DataFrame, held_out: str, threshold:
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
-    known = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
-             .orderBy(F.xxhash64("doc_id"), "toxic").limit(LABELLED_ROWS).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(4)) == 0))
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    share = LABELLED_ROWS / max(known.count(), LABELLED_ROWS)
+    known = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(4)) == 0))
     training = texts.where("NOT held_out").join(F.broadcast(known.where("NOT calibrates")), "doc_id")
     lexicon = learn_lexicon(training.select("text", "toxic"))
     shared = context.broadcast(lexicon)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
         for batch in batches:
-            found = list(shared.value.passages(batch["text"]))
-            passages = [[dict(zip(("first_word", "last_word", "score"), p)) for p in segments] for _, segments in found]
-            kind = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["held_out"], pa.array([n for n, _ in found], pa.int64()), pa.array(passages, kind)],
-                                             ["doc_id", "held_out", "n_words", "passages"])
+            for first_row, n_words, segments in shared.value.passages(batch["text"]):
+                passages = [[dict(zip(("first_word", "last_word", "score"), p)) for p in found] for found in segments]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].slice(first_row, len(n_words)) for c in ("doc_id", "held_out")), pa.array(n_words, pa.int64()), pa.array(passages, kind)],
+                    ["doc_id", "held_out", "n_words", "passages"])
 
     scanned = stored(texts.mapInArrow(run, f"doc_id long, held_out boolean, n_words long, passages {_PASSAGES}"), "passages")
+    shared.unpersist()
     clean = scanned.where("NOT held_out").join(F.broadcast(known.where("calibrates AND toxic = 0")), "doc_id")
     words, found, total = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(
         F.aggregate("passages", F.lit(0.0), lambda total, p: total + p.score - LEAST_SCORE))).first()

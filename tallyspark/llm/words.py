@@ -136,6 +136,31 @@ def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
         pa.large_binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[at])]).cast(pa.binary())
 
 
+def summed(parts: Iterator[tuple[np.ndarray, ...]], limit: int = 1 << 19) -> Iterator[tuple[np.ndarray, ...]]:
+    """Add up columns of counts by key over many slices, and hand them on once ``limit`` distinct keys have gathered.
+
+    Each part is a column of keys and one or more of counts.  What is held at a time
+    does not depend on how many slices there are.
+    """
+    held: list[tuple[np.ndarray, ...]] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(p[0]) for p in held) > 2 * limit:
+            held = [_sum_by_key(held)]
+            if len(held[0][0]) > limit:
+                yield held.pop()
+    if held:
+        yield _sum_by_key(held)
+
+
+def _sum_by_key(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    keys, *counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return (keys[first], *(np.add.reduceat(n[order], first) if len(first) else n for n in counts))
+
+
 class HashIndex:
     """Finds 64-bit hashes in a sorted array of distinct ones, a column of them at a time."""
 

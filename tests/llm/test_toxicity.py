@@ -33,7 +33,7 @@ def test_a_passage_counts_though_its_words_stood_apart_before():
     lexicon = toxicity.Lexicon(pa.table({"word": hashes, "score": [2.0] * 3}), {})
     calm = ["calm"] * 50
     text = [w for word in words for w in [word, *calm]] + words
-    (n_words, found), = lexicon.passages(pa.array([" ".join(text)]))
+    (_, (n_words,), (found,)), = lexicon.passages(pa.array([" ".join(text)]))
     assert n_words == len(text) and found[-1] == (153, 155, 6.0)
 
 
