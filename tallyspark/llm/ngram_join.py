@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 SAMPLED = 0.3
 BLOCK_SHINGLES = 1 << 17
+#: Bits of the sieve that picks texts for the second reading; it is broadcast, so its size is fixed (8 MB).
+SIEVE_BITS = 1 << 26
 _MATRIX_CELLS = 1 << 23
 
 
@@ -191,17 +193,30 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
                     F.when(F.col("n_shingles") == 0, 0).otherwise(F.col("n_links")).alias("n_links")))
 
 
+def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose row_key is among the wanted ones, and a few others, without moving any text.
+
+    The wanted keys are marked in a bitmap of fixed size.  The more there are, the more others pass.
+    """
+    slot = F.pmod("row_key", F.lit(SIEVE_BITS))
+    page, bit = F.shiftright(slot, 15).alias("page"), slot.bitwiseAND(32767)
+    sieve = wanted.groupBy(page).agg(F.bitmap_construct_agg(bit).alias("marks")).checkpoint()
+    byte = F.conv(F.hex(F.expr("substring(marks, CAST(bit DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    return (texts.select("*", page, bit.alias("bit")).join(F.broadcast(sieve), "page").withColumn("byte", byte)
+            .where("getbit(byte, CAST(bit % 8 AS INT)) = 1").select(*texts.columns))
+
+
 def _shared_shingles(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Sets that may link, each with its shingles that other sets hold too, in the global order."""
     lonely = (texts.select("text").mapInArrow(_sample_shingles, "set_id long, shingle long").groupBy("shingle")
               .agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
               .groupBy("set_id").agg(F.count("*").alias("n_lonely")))
-    # Stored, so that Spark knows its size and need not move the texts to join a small one.
-    maybe = stored(sets.join(lonely, "set_id", "left")
-                   .where(100 * F.coalesce("n_lonely", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")).select("row_key"), "candidate-sets")
-    rows = stored((texts.join(maybe, "row_key", "left_semi").select("text")
-            .mapInArrow(_list_shingles, "set_id long, shingle long, n_shingles long")), "shingles")
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1").checkpoint()
+    maybe = (sets.join(lonely, "set_id", "left")
+             .where(100 * F.coalesce("n_lonely", F.lit(0)) <= (100 - PERCENT) * F.col("n_shingles")).select("row_key"))
+    rows = stored(_sifted(texts, maybe).select("text").mapInArrow(_list_shingles, "set_id long, shingle long, n_shingles long"), "shingles")
+    # Copies that pass the sieve repeat a set, so a shingle is shared only if two different sets hold it.
+    counts = (rows.groupBy("shingle").agg(F.count("*").alias("n_sets"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+              .where("low < high").select("shingle", "n_sets").checkpoint())
     return (rows.join(counts, "shingle").groupBy("set_id", "n_shingles")
             .agg(F.sort_array(F.collect_set(F.struct("n_sets", "shingle"))).alias("ordered"))
             .where(100 * F.size("ordered") >= PERCENT * F.col("n_shingles"))
