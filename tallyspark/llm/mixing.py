@@ -54,19 +54,20 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET) -> DataFrame:
     """Decide for each text whether it is taken.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``source``,
-    ``language``, ``topic``, ``tokens`` (words), ``chance`` and ``taken``.  The
+    ``language``, ``topic``, ``tokens`` (words), ``chance``, ``taken`` and
+    ``row_key``, a hash of id and text that names rows without an id too.  The
     draw is a hash of the id and the text, so it is the same in every run and
     for repeated rows.  A missing source or language is a part of its own;
     texts without words weigh nothing and are not taken.
     """
     rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("lang", F.lit("")).alias("language"), topic().alias("topic"),
                        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("double").alias("tokens"),
-                       F.xxhash64("doc_id", "text", F.lit("draw")).alias("draw")).checkpoint()
+                       F.xxhash64("doc_id", "text", F.lit("draw")).alias("draw"), F.xxhash64("doc_id", "text").alias("row_key")).checkpoint()
     chances = rake(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), budget).checkpoint()
     draw = F.pmod("draw", F.lit(1 << 52)) / float(1 << 52)
-    return rows.join(chances, MARGINS).select("doc_id", *MARGINS, "tokens", "chance", (draw < F.col("chance")).alias("taken"), "draw")
+    return rows.join(chances, MARGINS).select("doc_id", *MARGINS, "tokens", "chance", (draw < F.col("chance")).alias("taken"), "row_key")
 
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sampling chances and draws for every document."""
-    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("draw")
+    return mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row_key")

@@ -167,7 +167,9 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
 
     Returns a row for each row of ``docs``, with ``doc_id``, ``n_shingles``
     (size of its set), ``component_id`` (smallest doc_id reachable by links,
-    itself included) and ``n_links`` (other distinct sets it links with).
+    itself included), ``n_links`` (other distinct sets it links with),
+    ``row_key`` (a hash of id and text) and ``group_key``, which names the group
+    even where ids are missing or repeated, and is null for an empty set.
     Letters A-Z count as lower case.  A text of one to four words is a single
     shingle.  A text that is null or has no word has an empty set and links
     with nothing.  Repeated rows link with each other and stay separate rows.
@@ -186,11 +188,11 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
               .select("set_id", "smallest", F.coalesce("component", "set_id").alias("component")))
     smallest = groups.groupBy("component").agg(F.min("smallest").alias("component_id"))
     named = (groups.join(smallest, "component").join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-             .select("set_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links")).checkpoint())
-    return (about.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+             .select("set_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("component").alias("group_key")).checkpoint())
+    return (about.join(named, "set_id", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-                    F.when(F.col("n_shingles") == 0, 0).otherwise(F.col("n_links")).alias("n_links")))
+                    F.when(F.col("n_shingles") == 0, 0).otherwise(F.col("n_links")).alias("n_links"), "row_key", "group_key"))
 
 
 def _sifted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -251,4 +253,4 @@ def _links(clusters: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of near-equal documents that it belongs to."""
-    return jaccard_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return jaccard_groups(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("row_key", "group_key")

@@ -170,14 +170,15 @@ def find_toxicity(docs: DataFrame, labels: DataFrame, held_out: str, threshold:
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 clean).  Returns a row
     for each row of ``docs``: ``doc_id``, ``held_out``, ``score`` (0 to 1),
-    ``predicted`` (1 from the threshold on) and ``passages``, the maximal
-    segments with their first and last word, counted from 0.  Null and empty
+    ``predicted`` (1 from the threshold on), ``passages``, the maximal
+    segments with their first and last word, counted from 0, and ``row_key``, a
+    hash of id and text that names rows without an id too.  Null and empty
     texts, and all texts if there are no labels, have no passage and a score
     near 0.  Repeated rows stay separate rows, a null in the column does not
     hold out.
     """
     context = docs.sparkSession.sparkContext
-    texts = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
+    texts = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.xxhash64("doc_id", "text").alias("row_key"))
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
     share = LABELLED_ROWS / max(known.count(), LABELLED_ROWS)
     known = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit("calibrates")), F.lit(4)) == 0))
@@ -191,10 +192,10 @@ def find_toxicity(docs: DataFrame, labels: DataFrame, held_out: str, threshold:
             for first_row, n_words, segments in shared.value.passages(batch["text"]):
                 passages = [[dict(zip(("first_word", "last_word", "score"), p)) for p in found] for found in segments]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(first_row, len(n_words)) for c in ("doc_id", "held_out")), pa.array(n_words, pa.int64()), pa.array(passages, kind)],
-                    ["doc_id", "held_out", "n_words", "passages"])
+                    [*(batch[c].slice(first_row, len(n_words)) for c in ("doc_id", "held_out", "row_key")), pa.array(n_words, pa.int64()), pa.array(passages, kind)],
+                    ["doc_id", "held_out", "row_key", "n_words", "passages"])
 
-    scanned = stored(texts.mapInArrow(run, f"doc_id long, held_out boolean, n_words long, passages {_PASSAGES}"), "passages")
+    scanned = stored(texts.mapInArrow(run, f"doc_id long, held_out boolean, row_key long, n_words long, passages {_PASSAGES}"), "passages")
     shared.unpersist()
     clean = scanned.where("NOT held_out").join(F.broadcast(known.where("calibrates AND toxic = 0")), "doc_id")
     words, found, total = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(
@@ -205,11 +206,11 @@ def find_toxicity(docs: DataFrame, labels: DataFrame, held_out: str, threshold:
         F.lit(0.0), decay * (p.score - LEAST_SCORE) - F.log(rate * F.col("n_words"))))
     chance = F.exp(-surprise)
     return (scanned.withColumn("score", EVEN_CHANCE / (EVEN_CHANCE + chance)).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-            .select("doc_id", "held_out", "score", "predicted", "passages"))
+            .select("doc_id", "held_out", "score", "predicted", "passages", "row_key"))
 
 
 def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document; a third of them, by the checksum of their id, is held out of the training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held = docs.withColumn("held", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
-    return find_toxicity(held, spark.read.parquet(f"{sf_dir}/labels.parquet"), "held")
+    return find_toxicity(held, spark.read.parquet(f"{sf_dir}/labels.parquet"), "held").drop("row_key")
