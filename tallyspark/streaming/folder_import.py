@@ -14,6 +14,10 @@ recomputes and replaces exactly its own rows.  A file lacking a required
 column is listed under ``refused`` and its lines are skipped.  The largest ids each batch
 leaves are kept in a one-row table per batch, so numbering never rescans
 the entries.
+
+Every micro-batch adds folders.  ``merge_batches`` folds those of the finished
+ones into a new output folder, where the stream goes on with the same
+checkpoint.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyspark.functions.periods import naive_timestamp
 from tallyspark.operators.ingest import import_lines, normalize_lines
 from tallyspark.schema import ACCOUNTS, CATEGORIES, TRANSACTIONS, Ledger
-from tallyspark.sources.ledger import read_if_present, read_ledger
+from tallyspark.sources.ledger import read_if_present, read_ledger, write_entries, write_parquet
 from tallyspark.sources.statements import scan_statement_files
 
 PARTS = {"accounts": ACCOUNTS, "categories": CATEGORIES, "entries": TRANSACTIONS}
@@ -148,6 +152,31 @@ def imported_ledger(spark: SparkSession, base_folder: str, out: str) -> Ledger:
                   budgets=base.budgets)
 
 
+def merge_batches(spark: SparkSession, out: str, merged: str) -> None:
+    """Write the output of a stopped import to the new folder ``merged``, in few files however many batches it took.
+
+    Start the import again with ``merged`` as its output and the checkpoint it
+    had: it reads and lists nothing of ``out``, which can then be deleted.  The
+    newest finished batch stays apart, as a restart may run that one again and
+    replace it.  What a batch left unfinished is not taken over.  An import
+    without a finished batch leaves ``merged`` empty.  If this call fails, go on
+    with ``out`` and merge into another folder.
+    """
+    ids = read_if_present(spark, f"{out}/ids", "accounts long, categories long, entries long, batch long")
+    newest = None if ids is None else ids.agg(F.max("batch")).first()[0]
+    if newest is None or newest < 0:
+        return
+    # The largest ids come last, as in a batch: without them the folder counts as empty.
+    for part in (*PARTS, "loaded", "rejects", "refused", "ids"):
+        rows = ids if part == "ids" else spark.read.parquet(f"{out}/{part}")
+        earlier, last = rows.where(F.col("batch") < newest).drop("batch"), rows.where(F.col("batch") == newest).drop("batch")
+        if part == "ids":
+            earlier = earlier.agg(*[F.max(c).alias(c) for c in earlier.columns])
+        write = write_entries if part == "entries" else write_parquet
+        write(earlier.hint("rebalance"), f"{merged}/{part}/batch={newest - 1}")
+        write(last, f"{merged}/{part}/batch={newest}")
+
+
 def loaded_lines(spark: SparkSession, out: str) -> DataFrame:
     """Every line the stream has loaded so far, with its stripped names and typed fields."""
     return (spark.read.parquet(f"{out}/loaded")

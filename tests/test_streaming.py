@@ -89,3 +89,43 @@ def test_statement_folder_imports_each_file_once(spark, out_dir):
     assert [(r.id, r.name) for r in new_accounts] == [(2, "Cash")]
     ids = sorted(r.id for r in spark.read.parquet(f"{out}/entries").collect())
     assert ids == [8, 9, 10]
+
+
+def _contents(spark, ledger, out):
+    """All that an import left, as rows in a fixed order."""
+    whole = folder_import.imported_ledger(spark, ledger, out)
+    frames = [whole.accounts, whole.categories, whole.transactions, folder_import.loaded_lines(spark, out),
+              *(spark.read.parquet(f"{out}/{part}").drop("batch") for part in ("rejects", "refused"))]
+    return [sorted(map(tuple, frame.collect()), key=repr) for frame in frames]
+
+
+def test_merged_batches_read_the_same_and_the_import_goes_on(spark, out_dir):
+    # Made-up statement lines for the test.
+    ledger, now = write_ledger(spark, f"{out_dir}/ledger"), datetime(2027, 1, 1)
+    incoming, ckpt = f"{out_dir}/in", f"{out_dir}/ckpt"
+
+    def run(out):
+        folder_import.start_folder_import(spark, incoming, ledger, out, ckpt, now, files_per_batch=1).awaitTermination()
+
+    folder_import.merge_batches(spark, f"{out_dir}/none", f"{out_dir}/nothing")
+    assert not os.path.exists(f"{out_dir}/nothing")
+    for k in range(3):
+        _statement(incoming, f"{k}.csv", [(f"2025-08-0{k + 1}", f"Account {k}", "Rent", "expense", str(k + 1), ""), ("?", "Cash", "Rent", "expense", "1", "")])
+    run(f"{out_dir}/a")
+    # A fourth batch that broke off before its end does not count.
+    spark.read.parquet(f"{out_dir}/a/entries/batch=2").write.parquet(f"{out_dir}/a/entries/batch=3")
+    folder_import.merge_batches(spark, f"{out_dir}/a", f"{out_dir}/b")
+    assert _contents(spark, ledger, f"{out_dir}/b") == _contents(spark, ledger, f"{out_dir}/a")
+    assert sorted(os.listdir(f"{out_dir}/b/entries")) == ["batch=1", "batch=2"]
+    # The newest batch may run again after a restart: it must replace its own rows only.
+    os.remove(f"{ckpt}/commits/2")
+    os.remove(f"{ckpt}/commits/.2.crc")
+    before = _contents(spark, ledger, f"{out_dir}/b")
+    run(f"{out_dir}/b")
+    assert _contents(spark, ledger, f"{out_dir}/b") == before
+    _statement(incoming, "late.csv", [("2025-08-09", "Account 0", "Tea", "expense", "9", "")])
+    run(f"{out_dir}/b")
+    folder_import.merge_batches(spark, f"{out_dir}/b", f"{out_dir}/c")
+    after = folder_import.imported_ledger(spark, ledger, f"{out_dir}/c")
+    assert sorted(r.id for r in after.transactions.collect()) == list(range(1, 12))
+    assert {r.id for r in after.accounts.collect()} == {1, 2, 3, 4}
