@@ -21,13 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.frequent import frequency_floor
 from tallyspark.llm.stored import stored
 from tallyspark.llm.words import LOWER, HashIndex, Texts, Words, mix, slices, split_words
 
 #: About so many labelled texts, or all if there are fewer, are used for training, chosen by a hash of their id.
 LABELLED_ROWS = 100_000
-LEXICON_WORDS = 1 << 18
 PREFIX_BYTES = (4, 5, 6, 7)
 PRIOR_COUNT = 4.0
 #: Taken from every word's score, so that a passage needs words that speak for it.
@@ -92,7 +90,11 @@ def maximal_segments(place: np.ndarray, scores: np.ndarray, drift: float) -> lis
 
 
 class Lexicon:
-    """Scores of words, and of word beginnings by their length."""
+    """Scores of words, and of word beginnings by their length.
+
+    A word takes its own score if it is listed, or that of its longest listed
+    beginning.  Words without a score above zero all cost the drift.
+    """
 
     def __init__(self, words: pa.Table, beginnings: dict[int, pa.Table]):
         self.words = self._sorted(words["word"].to_numpy().view(np.uint64), words["score"].to_numpy())
@@ -138,7 +140,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         bad = F.col("n_toxic") + PRIOR_COUNT * prior
         good = F.col("n_clean") + PRIOR_COUNT * (1 - prior)
         odds = F.log(bad / good) - float(np.log(share / (1 - share))) - CAUTION * F.sqrt(1 / bad + 1 / good)
-        return table.withColumn("n", F.col("n_toxic") + F.col("n_clean")).withColumn("score", odds - DRIFT).withColumn("rate", bad / (bad + good))
+        return table.withColumn("score", odds - DRIFT).withColumn("rate", bad / (bad + good))
 
     # Each distinct word counts once for its beginnings, split by its own share of toxic texts.
     part = F.col("n_toxic") / (F.col("n_toxic") + F.col("n_clean"))
@@ -148,20 +150,21 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         level = whole.groupBy(F.shiftright("prefix", 8 * (7 - size)).alias("word")).agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
         above = stored(_with_prior(level, above, 8, judged, share), "toxic-beginnings")
         beginnings[size] = above
-    words = counts.withColumn("begin", F.col("prefix")).join(above.select(F.col("word").alias("begin"), F.col("rate").alias("prior")), "begin")
-    words = stored(judged(words, F.col("prior")), "toxic-scores")
+    words = judged(counts.join(above.select(F.col("word").alias("prefix"), F.col("rate").alias("prior"), (F.col("score") > 0).alias("toxic_above")), "prefix"),
+                   F.col("prior"))
 
-    def frequent(table: DataFrame) -> pa.Table:
-        return table.where(F.col("n") >= frequency_floor(table, "n", LEXICON_WORDS)).select("word", "score").toArrow()
+    def telling(table: DataFrame) -> pa.Table:
+        """What the scan needs: scores above zero, and exceptions to a beginning with such a score."""
+        return table.where("score > 0 OR toxic_above").select("word", "score").toArrow()
 
-    return Lexicon(frequent(words), {size: frequent(table) for size, table in beginnings.items()})
+    return Lexicon(telling(words), {size: telling(table) for size, table in beginnings.items()})
 
 
 def _with_prior(level: DataFrame, above: DataFrame | None, bits: int, judged, share: float) -> DataFrame:
     """Judge beginnings with the rates of those one byte shorter as their priors."""
     if above is None:
-        return judged(level, F.lit(share))
-    prior = above.select(F.col("word").alias("shorter"), F.col("rate").alias("prior"))
+        return judged(level.withColumn("toxic_above", F.lit(False)), F.lit(share))
+    prior = above.select(F.col("word").alias("shorter"), F.col("rate").alias("prior"), (F.col("score") > 0).alias("toxic_above"))
     return judged(level.join(prior, F.shiftright("word", bits) == F.col("shorter")), F.col("prior")).drop("shorter", "prior")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from math import comb
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.llm import mixing, quality_rules
@@ -71,6 +72,37 @@ def test_taken_tokens_match_the_targets(spark):
     assert (abs(taken.groupby("source")["tokens"].sum() / taken["tokens"].sum() - target) < 0.02).all()
 
 
+def test_chances_equal_plain_raking(spark):
+    rng = random.Random(5)
+    keys = [(s, la, t) for s in "abc" for la in ("de", "en") for t in "xyz" if (s, la, t) != ("a", "de", "x")]
+    cells = {key: float(rng.randrange(500, 2000)) for key in keys}
+    weights = {"source": {"a": 3, "b": 2, "c": 2}, "language": {"de": 0.4, "en": 0.6}, "topic": {"x": 1, "y": 1, "z": 1}}
+    tokens = 0.3 * sum(cells.values())
+    plain = dict(cells)
+    for _ in range(500):
+        for k, parts in enumerate(weights.values()):
+            for part, weight in parts.items():
+                share = sum(v for key, v in plain.items() if key[k] == part)
+                plain |= {key: v * tokens * weight / sum(parts.values()) / share for key, v in plain.items() if key[k] == part}
+    assert all(plain[key] < cells[key] for key in keys)
+    frame = spark.createDataFrame([(*key, n) for key, n in cells.items()], "source string, language string, topic string, tokens double")
+    found = {(r.source, r.language, r.topic): r.chance for r in mixing.rake(frame, 0.3, weights).collect()}
+    assert found.keys() == cells.keys()
+    assert all(abs(found[key] - plain[key] / cells[key]) < 0.002 for key in keys)
+
+
+def test_given_weights_are_met_or_refused(spark):
+    rows = [(i, "word " * 10, "en", "ab"[i % 2], "xyz"[i % 3]) for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = mixing.mix_sources(docs, 0.3, {"source": {"a": 4, "b": 1}, "topic": {"x": 1, "y": 1}}, F.col("words")).where("taken").toPandas()
+    assert abs((found["source"] == "a").mean() - 0.8) < 0.03 and abs((found["topic"] == "x").mean() - 0.5) < 0.04
+    assert set(found["topic"]) == {"x", "y"} and abs(len(found) - 1800) < 150
+    for weights, named in (({"source": {"a": 1}}, "source 'a'"), ({"source": {"a": 1, "b": 1, "c": 1}}, "source 'c'"),
+                           ({"source": {"a": 0}}, "source"), ({"host": {"a": 1}}, "host")):
+        with pytest.raises(ValueError, match=named):
+            mixing.mix_sources(docs, 0.7, weights)
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None, None), (None, "a b", "en", None, None), (2, "", "en", "s", None)], SCHEMA)
     assert mixing.mix_sources(docs).count() == 3

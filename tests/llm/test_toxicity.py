@@ -37,6 +37,35 @@ def test_a_passage_counts_though_its_words_stood_apart_before():
     assert n_words == len(text) and found[-1] == (153, 155, 6.0)
 
 
+def test_the_lexicon_scores_every_labelled_word_that_matters(spark):
+    """Against word scores worked out one by one, with no table cut down."""
+    rng = random.Random(6)
+    stems = ["grim", "vileness", "vilest", "village", "calm", "gardens", "gardener", "é"]
+    texts = [(" ".join(rng.choice(stems[:4] if rng.random() < 0.6 * bad else stems[3:]) + rng.choice(["", "s", "ly"]) for _ in range(12)), int(bad))
+             for bad in [True, False, False] * 200]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(texts, "text string, toxic int"))
+    words = {bytes(w, "utf-8") for text, _ in texts for w in text.split()}
+    counts = {w: [sum(toxic == k and w in text.encode().split() for text, toxic in texts) for k in (1, 0)] for w in words}
+    bad, good = (sum(c[k] for c in counts.values()) for k in (0, 1))
+    share = (bad + 1) / (bad + good + 2)
+
+    def judge(n, prior):
+        bad, good = n[0] + toxicity.PRIOR_COUNT * prior, n[1] + toxicity.PRIOR_COUNT * (1 - prior)
+        return (np.log(bad / good) - np.log(share / (1 - share)) - toxicity.CAUTION * (1 / bad + 1 / good) ** 0.5 - toxicity.DRIFT, bad / (bad + good))
+
+    def beginning(word, size):
+        if size < 4:
+            return 0.0, share
+        alike = [n for w, n in counts.items() if w[:size].ljust(size, b"\0") == word[:size].ljust(size, b"\0")]
+        return judge([sum(n[k] / sum(n) for n in alike) for k in (0, 1)], beginning(word, size - 1)[1])
+
+    scores = {w: judge(n, beginning(w, 7)[1])[0] for w, n in counts.items()} | {b"vilenessful": beginning(b"vilenessful", 7)[0]}
+    for word, score in scores.items():
+        (_, _, (found,)), = lexicon.passages(pa.array([word.decode()]))
+        assert [round(p[2], 6) for p in found] == ([round(score, 6)] if score >= toxicity.LEAST_SCORE else []), word
+    assert min(scores.values()) < 0 and sum(s >= toxicity.LEAST_SCORE for s in scores.values()) > 3
+
+
 def test_held_out_accuracy(spark, data_root):
     for size, caught, wrong in (("sf0.01", 0.8, 0.05), ("sf0.1", 0.85, 0.01)):
         folder = f"{data_root}/{size}"
