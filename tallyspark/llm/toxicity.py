@@ -27,15 +27,15 @@ from tallyspark.llm.words import LOWER, HashIndex, Texts, Words, mix, slices, sp
 #: About so many labelled texts, or all if there are fewer, are used for training, chosen by a hash of their id.
 LABELLED_ROWS = 100_000
 PREFIX_BYTES = (4, 5, 6, 7)
-PRIOR_COUNT = 4.0
+PRIOR_COUNT = 8.0
 #: Taken from every word's score, so that a passage needs words that speak for it.
 DRIFT = 0.5
 #: A word counts with its log-odds less so many standard errors.
 CAUTION = 2.33
 #: Passages with lower scores say nothing.
-LEAST_SCORE = 1.0
+LEAST_SCORE = 0.5
 #: A text is as likely toxic as clean if clean texts reach its evidence this often.
-EVEN_CHANCE = 0.02
+EVEN_CHANCE = 0.005
 _PASSAGES = "array<struct<first_word:int,last_word:int,score:double>>"
 
 
