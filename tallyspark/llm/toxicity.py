@@ -33,7 +33,7 @@ DRIFT = 0.5
 #: A word counts with its log-odds less so many standard errors.
 CAUTION = 2.33
 #: Passages with lower scores say nothing.
-LEAST_SCORE = 0.5
+LEAST_SCORE = 1.0
 #: A text is as likely toxic as clean if clean texts reach its evidence this often.
 EVEN_CHANCE = 0.005
 _PASSAGES = "array<struct<first_word:int,last_word:int,score:double>>"
