@@ -262,3 +262,14 @@ def test_exports_read_back_as_stored(spark, out_dir):
         back = csv_tables.read_table_csv(spark, f"{out_dir}/x/{table}.csv", table, empty_as_null=False)
         stored = csv_tables.read_coerced(read_table(spark, folder, table), table)
         assert sorted(back.collect(), key=repr) == sorted(stored.collect(), key=repr)
+
+
+def test_large_tables_are_written_in_files_of_bounded_length(spark, out_dir):
+    rows = spark.range(25).select("id", F.concat_ws("\n", F.lit("a, b"), F.col("id")).alias("note")).coalesce(1).sortWithinPartitions(F.desc("id"))
+    csv_tables.write_csv(rows, f"{out_dir}/t.csv", keep_order=True, rows_per_file=10)
+    csv_tables.write_csv(rows, f"{out_dir}/single.csv", single_file=True, rows_per_file=10)
+    read = csv_tables.read_csv_text(spark, f"{out_dir}/t.csv", ["id", "note"]).withColumn("file", F.col("_metadata.file_path"))
+    assert sorted(r["count"] for r in read.groupBy("file").count().collect()) == [5, 10, 10]
+    assert [int(r.id) for r in sorted(read.collect(), key=lambda r: (r.file, -int(r.id)))] == list(range(24, -1, -1))
+    assert {(int(r.id), r.note) for r in read.collect()} == {(k, f"a, b\n{k}") for k in range(25)}
+    assert len([f for f in os.listdir(f"{out_dir}/single.csv") if f.endswith(".csv")]) == 1
