@@ -129,3 +129,18 @@ def test_merged_batches_read_the_same_and_the_import_goes_on(spark, out_dir):
     after = folder_import.imported_ledger(spark, ledger, f"{out_dir}/c")
     assert sorted(r.id for r in after.transactions.collect()) == list(range(1, 12))
     assert {r.id for r in after.accounts.collect()} == {1, 2, 3, 4}
+
+
+def test_many_statement_folders_are_listed_in_few_tasks(spark, out_dir):
+    # Made-up statement lines for the test.
+    ledger, name = write_ledger(spark, f"{out_dir}/ledger"), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    _statement(f"{out_dir}/in", "a.csv", [("2025-08-01", "Checking", "Tea", "expense", "1", "")])
+    before = spark.conf.get(name)
+    try:
+        for asked, kept in (("10000", max(64, 4 * spark.sparkContext.defaultParallelism)), ("7", 7)):
+            spark.conf.set(name, asked)
+            folder_import.start_folder_import(spark, f"{out_dir}/in", ledger, f"{out_dir}/out", f"{out_dir}/ckpt", datetime(2027, 1, 1)).awaitTermination()
+            assert int(spark.conf.get(name)) == kept
+        assert folder_import.loaded_lines(spark, f"{out_dir}/out").count() == 1
+    finally:
+        spark.conf.set(name, before)
