@@ -8,8 +8,10 @@ those seen after the longer one are excluded (escape method C).  The
 statistics are frozen, so these sums depend on the context alone; they are
 worked out once for every context and byte, and scoring is a table lookup.
 
-Counts come from all training texts.  The trie keeps the most frequent
-contexts of each length, as many as its table has room for.
+Counts come from all training texts.  ``ContextTrie`` is a table for several
+models side by side; it keeps the most frequent contexts of each length, as many
+as it has room for.  ``context_levels`` and ``byte_costs`` are the same model
+without a bound: every context stays in a Spark table, and bytes are looked up by joins.
 """
 
 from __future__ import annotations
@@ -67,6 +69,14 @@ def read_symbols(texts: Texts, words: Words, order: int) -> Symbols:
     return Symbols(stream, at, token[:-1], rows)
 
 
+def read_grams(symbols: Symbols, order: int) -> np.ndarray:
+    """The ``order`` + 1 bytes, at most 8, that end at each place to predict; the last one is the lowest byte."""
+    run = symbols.stream.astype(np.int64)
+    for size in (1, 2, 4):
+        run[size:] |= run[:-size] << (8 * size)
+    return run[symbols.at] & ((1 << 8 * (order + 1)) - 1)
+
+
 def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
     """``(model, gram, n)``: how often each run of ``order`` + 1 bytes occurs in the texts of each value of a column.
 
@@ -74,9 +84,7 @@ def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
     """
     def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for texts in slices(column):
-            symbols = read_symbols(texts, split_words(texts), order)
-            stream, at = symbols.stream.astype(np.int64), symbols.at
-            yield np.unique(reduce(lambda gram, k: gram | (stream[at - k] << (8 * k)), range(order + 1), np.int64(0)), return_counts=True)
+            yield np.unique(read_grams(read_symbols(texts, split_words(texts), order), order), return_counts=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,6 +96,50 @@ def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
     return rows.mapInArrow(run, "model string, gram long, n long").groupBy("model", "gram").agg(F.sum("n").alias("n"))
 
 
+def context_levels(counts: DataFrame, order: int) -> list[DataFrame]:
+    """All contexts of 0, 1, ... ``order`` bytes, from the ``gram`` and ``n`` of one model.
+
+    ``following`` maps each byte seen after the context to its count, ``total``
+    sums these counts, and ``distinct`` is how many bytes there are.
+    ``shorter_total`` sums the counts of the same bytes after the next shorter context.
+    """
+    levels = []
+    for k in range(order, -1, -1):
+        shorter = F.col("gram").bitwiseAND((1 << 8 * k) - 1).alias("shorter")
+        grams = stored(counts.groupBy(shorter).agg(F.sum("n").alias("n_shorter"), F.collect_list(F.struct("gram", "n")).alias("longer")), "shorter-contexts")
+        contexts = (grams.select("n_shorter", F.inline("longer")).groupBy(F.shiftright("gram", 8).alias("context"))
+                    .agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.sum("n_shorter").alias("shorter_total"),
+                         F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(255), "n"))).alias("following")))
+        levels.append(contexts if k < order else stored(contexts, "contexts"))  # only the longest are read again and again
+        counts = grams.select(F.col("shorter").alias("gram"), F.col("n_shorter").alias("n"))
+    return levels[::-1]
+
+
+def byte_costs(levels: list[DataFrame], grams: DataFrame) -> DataFrame:
+    """``(gram, cost)``: log10 of the chance of each distinct gram's last byte after the bytes before it.
+
+    Grams go from the longest context to shorter ones until one has seen the byte.
+    ``escape`` is the log10 chance of getting there.
+    """
+    left = F.col("total") - F.col("longer_total")  # counts of the bytes that the longer context has not seen
+    n = F.col("following")[F.col("gram").bitwiseAND(255)]
+    cost = F.when(F.col("escape").isNull(), F.log10((n - 0.5) / F.col("total"))).otherwise(F.col("escape") + F.log10((n - 0.5) / left))
+    escape = (F.when(F.col("total").isNull(), F.col("escape")).when(F.col("escape").isNull(), F.log10(F.col("distinct") / 2 / F.col("total")))
+              .when(left > 0, F.col("escape") + F.log10((F.col("distinct") - F.col("longer_distinct")) / 2 / left)).otherwise(F.col("escape")))
+    found, rest = [], grams.select("gram", *(F.lit(None).cast(t).alias(c) for c, t in (
+        ("escape", "double"), ("longer_total", "long"), ("longer_distinct", "long"))))
+    for k in range(len(levels) - 1, -1, -1):
+        level = F.broadcast(levels[k]) if k < 2 else levels[k]  # at most 256 contexts are that short
+        tried = stored(rest.withColumn("context", F.shiftright("gram", 8).bitwiseAND((1 << 8 * k) - 1)).join(level, "context", "left").select(
+            "gram", F.when(n.isNotNull(), cost).alias("cost"), escape.alias("escape"), F.col("shorter_total").alias("longer_total"),
+            F.col("distinct").alias("longer_distinct")), "byte-costs")
+        found.append(tried.where("cost IS NOT NULL").select("gram", "cost"))
+        rest = tried.where("cost IS NULL").drop("cost")
+    # No training text has the byte: all 255 that can follow, but for those seen, are equally likely.
+    found.append(rest.select("gram", (F.col("escape") - F.log10(255 - F.col("longer_distinct"))).alias("cost")))
+    return reduce(DataFrame.unionByName, found)
+
+
 class ContextTrie:
     """Code lengths of every kept context and byte, for one or more models side by side.
 

@@ -77,3 +77,54 @@ def test_texts_without_letters_or_languages(spark):
     assert language.identify_languages(empty, "held").count() == 0
     assert text_probability.score_texts(empty, "held").count() == 0
     assert text_probability.score_texts(spark.createDataFrame(rows[2:3], schema), "held").first().n_tokens == 1
+
+
+def _plain_chance(follow, context, byte):
+    """Chance of a byte by escapes with exclusion, from the counts of what follows each context."""
+    while context not in follow:
+        context = context[1:]
+    chance, excluded = 1.0, set()
+    first = True
+    while True:
+        left = {b: n for b, n in follow[context].items() if b not in excluded}
+        total = sum(left.values())
+        if byte in left:
+            return chance * (left[byte] - 0.5) / total
+        if left or first:
+            chance *= len(left) / 2 / total
+        excluded, first = excluded | set(left), False
+        if not context:
+            return chance / (255 - len(excluded))
+        context = context[1:]
+
+
+def test_every_byte_has_its_exact_chance_however_few_grams_are_common(spark, monkeypatch):
+    order = text_probability.ORDER
+    rng = np.random.default_rng(5)
+    texts = [" ".join("".join(rng.choice(list("abcdé"), rng.integers(1, 6))) for _ in range(rng.integers(0, 40))) for _ in range(60)] + ["zq ü", None]
+    docs = spark.createDataFrame([(i, t, i % 4 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    streams = [b"\xfe" * order + b"".join(w.encode() + b" " for w in (t or "").split()) + b"\xff" for t in texts]
+    follow = {}
+    for i, stream in enumerate(streams):
+        for at in range(order, len(stream)) if i % 4 != 1 else ():
+            for k in range(order + 1):
+                follow.setdefault(stream[at - k:at], Counter())[stream[at]] += 1
+    want = {}
+    for i, stream in enumerate(streams):
+        frozen = adapted = 0.0
+        words, pairs, before, at = Counter(), Counter(), None, order
+        for place, word in enumerate(_tokens(texts[i])):
+            size = len(word.encode()) + 1 if word else 1
+            trained = math.prod(_plain_chance(follow, stream[j - order:j], stream[j]) for j in range(at, at + size))
+            chance = (words[word] + text_probability.TRAINED_WORDS * trained) / (place + text_probability.TRAINED_WORDS)
+            context = words[before] - 1 if place else 0
+            chance = (pairs[before, word] + text_probability.TRAINED_PAIRS * chance) / (context + text_probability.TRAINED_PAIRS)
+            frozen, adapted = frozen + math.log10(trained), adapted + math.log10(chance)
+            words[word] += 1
+            pairs[before, word] += place > 0
+            before, at = word, at + size
+        want[i] = max(frozen, adapted) + math.log10((1 + 10 ** -abs(frozen - adapted)) / 2)
+    for common in (100, 1 << 21):
+        monkeypatch.setattr(text_probability, "COMMON_GRAMS", common)
+        found = {r.doc_id: r.score for r in text_probability.score_texts(docs, "held").collect()}
+        assert found.keys() == want.keys() and all(math.isclose(found[i], want[i], rel_tol=1e-9) for i in want)
