@@ -16,7 +16,7 @@ without a bound: every context stays in a Spark table, and bytes are looked up b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -77,19 +77,27 @@ def read_grams(symbols: Symbols, order: int) -> np.ndarray:
     return run[symbols.at] & ((1 << 8 * (order + 1)) - 1)
 
 
-def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
-    """``(model, gram, n)``: how often each run of ``order`` + 1 bytes occurs in the texts of each value of a column.
-
-    The last byte of a run is its lowest byte.
-    """
-    def grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unique_grams(columns: Iterable[pa.Array], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for column in columns:
         for texts in slices(column):
             yield np.unique(read_grams(read_symbols(texts, split_words(texts), order), order), return_counts=True)
 
+
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """``(gram, n)``: how often each run of ``order`` + 1 bytes occurs in all texts; the last byte is the lowest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for gram, n in summed(_unique_grams((batch["text"] for batch in batches), order)):
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
+
+    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def count_contexts(docs: DataFrame, model: str, order: int) -> DataFrame:
+    """``(model, gram, n)``: the same for the texts of each value of a column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["model"].unique():
-                for gram, n in summed(grams(batch["text"].filter(pc.equal(batch["model"], name)))):
+                for gram, n in summed(_unique_grams([batch["text"].filter(pc.equal(batch["model"], name))], order)):
                     yield pa.RecordBatch.from_arrays([pa.repeat(name, len(gram)), pa.array(gram), pa.array(n)], ["model", "gram", "n"])
 
     rows = docs.select(F.col(model).cast("string").alias("model"), "text").where("model IS NOT NULL")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.byte_contexts import Symbols, byte_costs, context_levels, count_contexts, read_grams, read_symbols
+from tallyspark.llm.byte_contexts import Symbols, byte_costs, context_levels, count_grams, read_grams, read_symbols
 from tallyspark.llm.frequent import frequency_floor
 from tallyspark.llm.stored import stored
 from tallyspark.llm.words import HashIndex, Words, mix, slices, split_words, summed
@@ -143,13 +143,13 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", "text", F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"))
-    training = texts.where("NOT held_out").select("text", F.lit("corpus").alias("model"))
-    levels = context_levels(count_contexts(training, "model", ORDER), ORDER)
+    training = texts.where("NOT held_out").select("text")
+    levels = context_levels(count_grams(training, ORDER), ORDER)
     grams = levels[ORDER].select("context", "total", F.explode("following").alias("byte", "n")).select(
         F.shiftleft("context", 8).bitwiseOR(F.col("byte")).alias("gram"), "n", F.log10((F.col("n") - 0.5) / F.col("total")).alias("cost"))
     frequent = grams.where(F.col("n") >= frequency_floor(grams, "n", COMMON_GRAMS)).select("gram", "cost").toArrow()
     common_grams = context.broadcast(_table(frequent, "gram", "cost", mix))
-    counts = stored(training.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    counts = stored(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     floor = frequency_floor(counts, "n", COMMON_WORDS)
     cost = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
