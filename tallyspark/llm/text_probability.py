@@ -29,6 +29,8 @@ ORDER = 6
 COMMON_WORDS, COMMON_GRAMS = 1 << 19, 1 << 21
 #: Weight of the trained statistics against words and word pairs seen in the text itself.
 TRAINED_WORDS, TRAINED_PAIRS = 1000.0, 5.0
+#: Texts are scored in slices of about this many bytes, since each byte takes many times its size in memory.
+SCORED_BYTES = 1 << 18
 _END_WORD = np.uint64(1)
 
 
@@ -82,7 +84,7 @@ def _score(common_grams, common_words):
         (keys, costs), (hashes, word_costs) = common_grams.value, common_words.value
         contexts, index = HashIndex(keys), HashIndex(hashes)
         for batch in batches:
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], SCORED_BYTES):
                 words = split_words(texts)
                 symbols, tokens = read_symbols(texts, words, ORDER), _token_hashes(words, len(texts))
                 first = symbols.rows[:-1]
